@@ -54,6 +54,7 @@ def daily_flow_detail(
     reversed_devices: DataFrame,
     epoch: str = DEFAULT_EPOCH,
     limit: int = DEFAULT_LIMIT,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Repaired daily flows with the facts behind each row.
 
@@ -76,6 +77,13 @@ def daily_flow_detail(
 
     Extra columns: ``gap`` (days to the next anchor), ``entries_ok`` and
     ``exits_ok`` (the delta was used as is), ``reversed``.
+
+    ``starts`` resumes devices part-way through their history, for
+    incremental maintenance: (unit, scp, station, linename, start_date,
+    carry_entries, carry_exits). A device with a start date keeps only its
+    readings from that date on, skips the first-row rule (its first reading
+    lies before the start) and carries the given values instead of 0. Devices
+    without a start row, or with a NULL start date, are computed in full.
     """
     w = Window.partitionBy(*DEVICE_KEY).orderBy(*_reading_order())
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,9 +91,34 @@ def daily_flow_detail(
     readings = mark_reversed(
         clean.select(*DEVICE_KEY, "date", "time", "entries", "exits"), reversed_devices
     )
+    if starts is None:
+        readings = readings.withColumns(
+            {"_start": F.lit(None).cast("date"), "_carry_entries": F.lit(0).cast("bigint"),
+             "_carry_exits": F.lit(0).cast("bigint")}
+        )
+    else:
+        resume = starts.select(
+            *[F.col(c).alias(f"_s_{c}") for c in DEVICE_KEY],
+            F.col("start_date").alias("_start"),
+            F.col("carry_entries").cast("bigint").alias("_carry_entries"),
+            F.col("carry_exits").cast("bigint").alias("_carry_exits"),
+        )
+        same_device = F.lit(True)
+        for c in DEVICE_KEY:
+            same_device = same_device & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+        readings = (
+            readings.join(resume, same_device, "left")
+            .drop(*[f"_s_{c}" for c in DEVICE_KEY])
+            .where(F.col("_start").isNull() | (F.col("date") >= F.col("_start")))
+            .withColumns(
+                {"_carry_entries": F.coalesce("_carry_entries", F.lit(0).cast("bigint")),
+                 "_carry_exits": F.coalesce("_carry_exits", F.lit(0).cast("bigint"))}
+            )
+        )
+    first_row_rule = F.col("_start").isNotNull() | (F.col("_row") > 1)
     anchors = (
         readings.withColumn("_row", F.row_number().over(w))
-        .where((F.col("_row") > 1) & (F.col("date") > F.lit(epoch).cast("date")))
+        .where(first_row_rule & (F.col("date") > F.lit(epoch).cast("date")))
         .withColumn("_prev_date", F.lag("date").over(w))
         .where(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("date")))
     )
@@ -110,8 +143,8 @@ def daily_flow_detail(
     return scored.select(
         *DEVICE_KEY,
         "date",
-        F.coalesce(F.last("_valid_entries", ignorenulls=True).over(so_far), F.lit(0)).cast("bigint").alias("entries"),
-        F.coalesce(F.last("_valid_exits", ignorenulls=True).over(so_far), F.lit(0)).cast("bigint").alias("exits"),
+        F.coalesce(F.last("_valid_entries", ignorenulls=True).over(so_far), F.col("_carry_entries")).cast("bigint").alias("entries"),
+        F.coalesce(F.last("_valid_exits", ignorenulls=True).over(so_far), F.col("_carry_exits")).cast("bigint").alias("exits"),
         "gap",
         F.col("_valid_entries").isNotNull().alias("entries_ok"),
         F.col("_valid_exits").isNotNull().alias("exits_ok"),
@@ -124,9 +157,10 @@ def daily_flow(
     reversed_devices: DataFrame,
     epoch: str = DEFAULT_EPOCH,
     limit: int = DEFAULT_LIMIT,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Repaired daily entries and exits per device and day (see ``daily_flow_detail``)."""
-    return daily_flow_detail(clean, reversed_devices, epoch, limit).select(*DAILY_COLUMNS)
+    return daily_flow_detail(clean, reversed_devices, epoch, limit, starts).select(*DAILY_COLUMNS)
 
 
 def repair_summary(detail: DataFrame) -> DataFrame:

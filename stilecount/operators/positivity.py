@@ -37,17 +37,19 @@ def undo_swap(rows: DataFrame, day: str = SWAPPED_DAY) -> DataFrame:
     )
 
 
-def clean_tests(snapshots: DataFrame, swapped_day: str = SWAPPED_DAY) -> DataFrame:
+def clean_tests(snapshots: DataFrame, swapped_day: str = SWAPPED_DAY, keep: Sequence[str] = ()) -> DataFrame:
     """Clean test rows: (date, zone, positive, total, rate), one per kept input row.
 
     Two versions published on one day both stay. The published percent is
     ignored and recomputed as 100 * positive / total, half up to 2 places.
+    Columns named in ``keep`` pass through after these.
     """
     rows = drop_placeholders(snapshots).select(
         local_date("snapshot_ts").alias("date"),
         F.col("modzcta").alias("zone"),
         F.col("positive").cast("bigint").alias("positive"),
         F.col("total").cast("bigint").alias("total"),
+        *keep,
     )
     return undo_swap(rows, swapped_day).withColumn(
         "rate", scaled_to_double(round_ratio(F.col("positive") * 100, F.col("total"), 2))
