@@ -62,12 +62,14 @@ def relation_correlation(relation: DataFrame) -> DataFrame:
         F.var_pop("y").alias("vy"),
         F.var_pop("a").alias("va"),
         F.var_pop("b").alias("vb"),
-        F.corr("y", "a").alias("ca"),
-        F.corr("y", "b").alias("cb"),
+        F.covar_pop("y", "a").alias("ca"),
+        F.covar_pop("y", "b").alias("cb"),
     )
 
     def guarded(c: str, v: str):
-        return F.when((F.col("n") >= 2) & (F.col("vy") > 0) & (F.col(v) > 0), F.col(c))
+        # The ratio is only evaluated where both variances are positive.
+        ok = (F.col("n") >= 2) & (F.col("vy") > 0) & (F.col(v) > 0)
+        return F.when(ok, F.col(c) / F.sqrt(F.col("vy") * F.col(v)))
 
     return stats.select("n", guarded("ca", "va").alias("corr_income"), guarded("cb", "vb").alias("corr_positive"))
 
