@@ -14,6 +14,8 @@ from stilecount.functions.columns import parse_us_date, to_long
 
 COLLISION_KEY = ["unit", "station", "scp", "read_date", "read_time"]
 DEVICE_KEY = ["unit", "scp", "station", "linename"]
+# One turnstile position: every collision key and every device key lies inside one such group.
+GROUP_KEY = ["unit", "scp", "station"]
 RECOVERED_AUDIT = "RECOVR AUD"
 
 # The nine reading fields kept by cleaning, as text.
@@ -38,30 +40,51 @@ def key_collisions(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_collision_flag(readings: DataFrame) -> DataFrame:
-    """Flag rows whose key has two or more rows; a NULL key field never collides."""
-    w = Window.partitionBy(*COLLISION_KEY)
+def _with_collision_flags(readings: DataFrame) -> DataFrame:
+    """Flag colliding rows and exact repeats in one window over the collision key.
+
+    ``collides``: the key has two or more rows (repeats counted); a NULL key
+    field never collides. ``repeat``: the row equals the row before it in the
+    key's order, so keeping the rows without it is a distinct.
+
+    The rows are hash partitioned by (unit, scp, station) only. Both the
+    collision window and the repair's device window are clustered on
+    supersets of those columns, so cleaning and repair share one exchange.
+    A (unit, scp, station) group is one turnstile position, never a hot key.
+    """
+    rest = ["linename", "audit_desc", "entries", "exits"]
+    ordered = Window.partitionBy(*COLLISION_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     key_filled = F.lit(True)
     for c in COLLISION_KEY:
         key_filled = key_filled & F.col(c).isNotNull()
-    return readings.withColumn("collides", key_filled & (F.count(F.lit(1)).over(w) > 1))
+    same_as_previous = F.lit(True)
+    for c in rest:
+        same_as_previous = same_as_previous & F.col(c).eqNullSafe(F.lag(c).over(ordered))
+    first = F.row_number().over(ordered) == 1
+    return readings.repartition(*GROUP_KEY).withColumns(
+        {
+            "collides": key_filled & (F.count(F.lit(1)).over(whole) > 1),
+            "repeat": ~first & same_as_previous,
+        }
+    )
 
 
 def collision_rows(readings: DataFrame) -> DataFrame:
     """Every row (repeats kept) whose collision key has two or more rows, as text."""
-    return _with_collision_flag(readings.select(*READING_COLUMNS)).where("collides").drop("collides")
+    return _with_collision_flags(readings.select(*READING_COLUMNS)).where("collides").select(*READING_COLUMNS)
 
 
 def resolve_collisions(readings: DataFrame) -> DataFrame:
     """Remove colliding recovered audits, then collapse exact repeats.
 
     Collisions are counted before repeats go, and differing regular reads of
-    one key all stay. The window and the distinct share one hash exchange on
-    the collision key: the distinct's nine columns include the five key columns.
+    one key all stay. One exchange and one sort: the count, the repeat test
+    and the filter all run in the same window.
     """
-    flagged = _with_collision_flag(readings.select(*READING_COLUMNS))
-    keep = ~(F.col("collides") & F.coalesce(F.col("audit_desc") == RECOVERED_AUDIT, F.lit(False)))
-    return flagged.where(keep).drop("collides").distinct()
+    flagged = _with_collision_flags(readings.select(*READING_COLUMNS))
+    recovered = F.coalesce(F.col("audit_desc") == RECOVERED_AUDIT, F.lit(False))
+    return flagged.where(~(F.col("collides") & recovered) & ~F.col("repeat")).select(*READING_COLUMNS)
 
 
 def type_readings(readings: DataFrame) -> DataFrame:
