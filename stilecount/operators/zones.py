@@ -58,7 +58,11 @@ def city_lookup(station_zones: DataFrame, city_zones: DataFrame) -> DataFrame:
 
 
 def zone_daily(station_daily_rows: DataFrame, station_zones: DataFrame, city_zones: DataFrame) -> DataFrame:
-    """Sum station flows per allowed zone and day; unmapped stations drop out."""
+    """Sum station flows per allowed zone and day; unmapped stations drop out.
+
+    Sums are associative, so device flows can be passed in place of station
+    flows: the result is the same and the plan has one aggregation less.
+    """
     lookup = city_lookup(station_zones, city_zones)
     return (
         station_daily_rows.join(lookup, "station", "inner")

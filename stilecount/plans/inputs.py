@@ -55,7 +55,8 @@ def station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.zone_daily(station_daily(spark, data_dir), station_zones(spark, data_dir), city_zones(spark, data_dir))
+    # Device flows roll up straight to zones: the same sums as through stations, one shuffle fewer.
+    return zones.zone_daily(device_daily(spark, data_dir), station_zones(spark, data_dir), city_zones(spark, data_dir))
 
 
 def zone_monthly_cents(spark: SparkSession, data_dir: str) -> DataFrame:
