@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stilecount.functions.columns import round_ratio, scaled_to_double, year_month
@@ -36,17 +36,21 @@ def day_over_day(
     """``value`` on a day minus ``value`` on the previous calendar day, per ``keys``.
 
     A day whose previous calendar day is absent (or before ``since``) gives no
-    row. It is an equi-join of the table with itself shifted by one day, so it
-    partitions by ``keys`` and date and needs no single-partition window.
+    row. The input holds one row per ``keys`` and date, so the previous row in
+    date order is the previous calendar day exactly when the dates are one day
+    apart. One window pass reads the input once; a self-join would plan the
+    whole upstream pipeline twice. Without keys the window holds one row per
+    calendar day, a size fixed by the calendar rather than by the data.
     """
     keys = list(keys)
     rows = daily_rows.select(*keys, "date", value)
     if since is not None:
         rows = rows.where(F.col("date") >= F.lit(since).cast("date"))
-    previous = rows.select(*keys, F.date_add("date", 1).alias("date"), F.col(value).alias("_previous"))
-    return rows.join(previous, [*keys, "date"], "inner").select(
-        *keys, "date", (F.col(value) - F.col("_previous")).cast("bigint").alias("change")
-    )
+    w = (Window.partitionBy(*keys) if keys else Window).orderBy("date")
+    previous_day = F.datediff(F.col("date"), F.lag("date").over(w)) == 1
+    change = F.when(previous_day, F.col(value) - F.lag(value).over(w))
+    out = rows.select(*keys, "date", previous_day.alias("_follows"), change.cast("bigint").alias("change"))
+    return out.where(F.col("_follows")).drop("_follows")
 
 
 def total_flow(daily_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
