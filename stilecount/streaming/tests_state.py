@@ -72,7 +72,7 @@ class TestsState:
             .partitionBy("version")
             .parquet(os.path.join(self.path, "clean_tests"))
         )
-        versions = rows.select("snapshot_ts").distinct()
+        versions = rows.select("snapshot_ts").distinct().join(self.loaded_versions(), "snapshot_ts", "left_anti")
         versions.write.mode("append").parquet(os.path.join(self.path, "versions"))
 
 
@@ -87,9 +87,16 @@ def start_tests_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.join(state.loaded_versions(), "snapshot_ts", "left_anti")
-        state.load(fresh)
-
-    source = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(incoming)
+        # A version that arrived twice in one batch counts once: keep the rows of its first file.
+        first_file = fresh.groupBy("snapshot_ts").agg(F.min("file_name").alias("file_name"))
+        state.load(fresh.join(first_file, ["snapshot_ts", "file_name"], "left_semi"))
+
+    source = (
+        spark.readStream.schema(SNAPSHOT_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(incoming)
+        .withColumn("file_name", F.col("_metadata.file_name"))
+    )
     return (
         source.writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
