@@ -14,8 +14,9 @@ from stilecount.functions.columns import parse_us_date, to_long
 
 COLLISION_KEY = ["unit", "station", "scp", "read_date", "read_time"]
 DEVICE_KEY = ["unit", "scp", "station", "linename"]
-# One turnstile position: every collision key and every device key lies inside one such group.
-GROUP_KEY = ["unit", "scp", "station"]
+# One turnstile position and reading day: every collision key lies inside one such group, and so
+# does every device-day, so cleaning and the repair's per-day pass share one exchange.
+POSITION_DAY = ["unit", "scp", "station", "read_date"]
 RECOVERED_AUDIT = "RECOVR AUD"
 
 # The nine reading fields kept by cleaning, as text.
@@ -40,55 +41,46 @@ def key_collisions(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_collision_flags(readings: DataFrame) -> DataFrame:
-    """Flag colliding rows and exact repeats in one window over the collision key.
-
-    ``collides``: the key has two or more rows (repeats counted); a NULL key
-    field never collides. ``repeat``: the row equals the row before it in the
-    key's order, so keeping the rows without it is a distinct.
+def collision_rows(readings: DataFrame) -> DataFrame:
+    """Every row (repeats kept) whose collision key has two or more rows, as text.
 
-    The rows are hash partitioned by (unit, scp, station) only. Both the
-    collision window and the repair's device window are clustered on
-    supersets of those columns, so cleaning and repair share one exchange.
-    A (unit, scp, station) group is one turnstile position, never a hot key.
+    A semi join with the colliding keys: the key count is a partial
+    aggregation, and adaptive execution splits the rows of a hot key across
+    tasks. Equality never matches a NULL key field, so such rows never collide.
     """
-    rest = ["linename", "audit_desc", "entries", "exits"]
-    ordered = Window.partitionBy(*COLLISION_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    key_filled = F.lit(True)
-    for c in COLLISION_KEY:
-        key_filled = key_filled & F.col(c).isNotNull()
-    same_as_previous = F.lit(True)
-    for c in rest:
-        same_as_previous = same_as_previous & F.col(c).eqNullSafe(F.lag(c).over(ordered))
-    first = F.row_number().over(ordered) == 1
-    return readings.repartition(*GROUP_KEY).withColumns(
-        {
-            "collides": key_filled & (F.count(F.lit(1)).over(whole) > 1),
-            "repeat": ~first & same_as_previous,
-        }
-    )
-
-
-def collision_rows(readings: DataFrame) -> DataFrame:
-    """Every row (repeats kept) whose collision key has two or more rows, as text."""
-    return _with_collision_flags(readings.select(*READING_COLUMNS)).where("collides").select(*READING_COLUMNS)
+    rows = readings.select(*READING_COLUMNS)
+    return rows.join(key_collisions(rows).select(*COLLISION_KEY), COLLISION_KEY, "left_semi").select(*READING_COLUMNS)
 
 
 def resolve_collisions(readings: DataFrame) -> DataFrame:
     """Remove colliding recovered audits, then collapse exact repeats.
 
     Collisions are counted before repeats go, and differing regular reads of
-    one key all stay. One exchange and one sort: the count, the repeat test
-    and the filter all run in the same window.
+    one key all stay. Exact repeats are collapsed first by a partial
+    aggregation that keeps their number, so a line repeated millions of times
+    shrinks to one row in every task before anything is shuffled. The
+    collapsed rows are then hashed by turnstile position and reading date;
+    the collision window (summing the repeat counts per key) runs in that
+    partitioning, and so does the counter repair's per-day pass that follows.
     """
-    flagged = _with_collision_flags(readings.select(*READING_COLUMNS))
+    counted = readings.select(*READING_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    key_filled = F.lit(True)
+    for c in COLLISION_KEY:
+        key_filled = key_filled & F.col(c).isNotNull()
+    rows = counted.repartition(*POSITION_DAY).withColumn(
+        "_collides", key_filled & (F.sum("_copies").over(Window.partitionBy(*COLLISION_KEY)) > 1)
+    )
     recovered = F.coalesce(F.col("audit_desc") == RECOVERED_AUDIT, F.lit(False))
-    return flagged.where(~(F.col("collides") & recovered) & ~F.col("repeat")).select(*READING_COLUMNS)
+    return rows.where(~(F.col("_collides") & recovered)).select(*READING_COLUMNS)
+
 
+def type_readings(readings: DataFrame, keep_text_date: bool = False) -> DataFrame:
+    """Typed clean readings: US date parsed, counters as bigint, NULL where text does not parse.
 
-def type_readings(readings: DataFrame) -> DataFrame:
-    """Typed clean readings: US date parsed, counters as bigint, NULL where text does not parse."""
+    ``keep_text_date`` also keeps the ``read_date`` text, which the counter
+    repair uses to stay in the partitioning the cleaning step produced.
+    """
+    extra = ["read_date"] if keep_text_date else []
     return readings.select(
         "unit",
         "scp",
@@ -99,12 +91,13 @@ def type_readings(readings: DataFrame) -> DataFrame:
         F.col("audit_desc").alias("desc"),
         to_long("entries").alias("entries"),
         to_long("exits").alias("exits"),
+        *extra,
     )
 
 
-def clean_readings(loaded: DataFrame) -> DataFrame:
+def clean_readings(loaded: DataFrame, keep_text_date: bool = False) -> DataFrame:
     """Loaded readings to typed clean readings: headers out, collisions resolved, columns typed."""
-    return type_readings(resolve_collisions(drop_header_rows(loaded)))
+    return type_readings(resolve_collisions(drop_header_rows(loaded)), keep_text_date)
 
 
 def sort_readings(clean: DataFrame) -> DataFrame:

@@ -6,12 +6,16 @@ first reading and the next day's first reading. Registers reset, jump by
 millions, count backwards or fall silent; the repair rules below keep one flow
 per anchored day and carry the last good value over faults.
 
-The whole repair is a chain of window functions over one
-``Window.partitionBy(device).orderBy(date, time, entries, exits)``: the data is
-exchanged once by device key and sorted once, and every later window, filter
-and per-device aggregate reuses that partitioning and order. A device's history
-is bounded (a few readings per day), so no window partition is hot even when
-one station holds a large share of all readings.
+The rules only ever look at the first two readings of a device-day (the
+first is the day's anchor; the second replaces it on the one day whose first
+reading is the device's very first). So the repair runs in two passes:
+
+1. per device and reading day, keep the first two readings: a window in the
+   (position, day) partitioning that cleaning already produced, so a device
+   with a huge history is spread over as many tasks as it has days;
+2. per device, a chain of windows over those few rows per day: row number,
+   lag, lead and the carried ``last(ignorenulls)``. This series is bounded by
+   the calendar (at most two rows per day), not by the number of readings.
 """
 
 from __future__ import annotations
@@ -36,6 +40,22 @@ def _reading_order() -> list:
     ]
 
 
+def first_two_per_day(clean: DataFrame) -> DataFrame:
+    """The first two readings of every device and reading day, in reading order.
+
+    Uses the ``read_date`` text when present, because cleaning leaves the rows
+    hashed by it; two texts of one calendar date simply give up to two rows
+    each, and the device pass orders them by the parsed date.
+    """
+    day = "read_date" if "read_date" in clean.columns else "date"
+    order = [F.col(c).asc_nulls_first() for c in ("time", "entries", "exits")]
+    w = Window.partitionBy(*DEVICE_KEY, day).orderBy(*order)
+    rows = clean.select(*DEVICE_KEY, day, *(["date"] if day != "date" else []), "time", "entries", "exits")
+    return rows.withColumn("_in_day", F.row_number().over(w)).where(F.col("_in_day") <= 2).select(
+        *DEVICE_KEY, "date", "time", "entries", "exits"
+    )
+
+
 def mark_reversed(clean: DataFrame, reversed_devices: DataFrame) -> DataFrame:
     """Add ``reversed``: whether the reading's device is listed as counting backwards.
 
@@ -45,7 +65,8 @@ def mark_reversed(clean: DataFrame, reversed_devices: DataFrame) -> DataFrame:
     exchange on the device key is the one the repair windows reuse. Listed
     fields are never NULL, so a NULL device field matches no entry.
     """
-    listed = reversed_devices.select(*DEVICE_KEY).distinct().withColumn("reversed", F.lit(True))
+    # The list holds each device once, so the left join never multiplies a reading.
+    listed = reversed_devices.select(*DEVICE_KEY).withColumn("reversed", F.lit(True))
     return clean.join(listed, DEVICE_KEY, "left").withColumn("reversed", F.coalesce(F.col("reversed"), F.lit(False)))
 
 
@@ -88,9 +109,7 @@ def daily_flow_detail(
     w = Window.partitionBy(*DEVICE_KEY).orderBy(*_reading_order())
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    readings = mark_reversed(
-        clean.select(*DEVICE_KEY, "date", "time", "entries", "exits"), reversed_devices
-    )
+    readings = mark_reversed(first_two_per_day(clean), reversed_devices)
     if starts is None:
         readings = readings.withColumns(
             {"_start": F.lit(None).cast("date"), "_carry_entries": F.lit(0).cast("bigint"),

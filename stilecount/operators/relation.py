@@ -13,7 +13,7 @@ def padded_zone(c: str = "zipcode"):
 
 def clean_income(zip_income: DataFrame, city_zones: DataFrame) -> DataFrame:
     """Income rows whose padded ZIP is one of the city's zones; repeats stay repeated."""
-    allowed = city_zones.select(F.col("zone").alias("zipcode")).distinct()
+    allowed = city_zones.select(F.col("zone").alias("zipcode"))
     rows = zip_income.select(
         "state",
         padded_zone("zipcode").alias("zipcode"),

@@ -51,7 +51,7 @@ def station_daily(device_daily: DataFrame) -> DataFrame:
 
 def city_lookup(station_zones: DataFrame, city_zones: DataFrame) -> DataFrame:
     """Station to zone, restricted to the city's zone allow-list (exact text)."""
-    allowed = city_zones.select(F.col("zone").alias("zipcode")).distinct()
+    allowed = city_zones.select(F.col("zone").alias("zipcode"))
     return station_zones.select("station", "zipcode").join(allowed, "zipcode", "left_semi").select(
         "station", F.col("zipcode").alias("zone")
     )

@@ -118,6 +118,8 @@ def readings_to_zone_daily(spark: SparkSession, data_dir: str, out_dir: str | No
     plain = cleaning.drop_header_rows(loaded)
     write_table(cleaning.collision_rows(plain), f"{out_dir}/collisions")
     clean = write_and_read(spark, cleaning.type_readings(cleaning.resolve_collisions(plain)), f"{out_dir}/clean_readings")
+    # The written table is read back without the hashing of the cleaning step, so the repair
+    # pass groups it by (device, date) itself.
     device = write_and_read(
         spark, counters.daily_flow(clean, inputs.reversed_devices(spark, data_dir)), f"{out_dir}/device_daily"
     )

@@ -42,12 +42,17 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.TEST_SNAPSHOTS)
 
 
+def clean_for_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Clean readings that keep the reading-date text the cleaning exchange hashed on.
+    return cleaning.clean_readings(loaded(spark, data_dir), keep_text_date=True)
+
+
 def device_daily_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counters.daily_flow_detail(clean(spark, data_dir), reversed_devices(spark, data_dir))
+    return counters.daily_flow_detail(clean_for_repair(spark, data_dir), reversed_devices(spark, data_dir))
 
 
 def device_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counters.daily_flow(clean(spark, data_dir), reversed_devices(spark, data_dir))
+    return counters.daily_flow(clean_for_repair(spark, data_dir), reversed_devices(spark, data_dir))
 
 
 def station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
