@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stilecount.operators import cleaning, quality, zones
 from stilecount.plans import inputs
 from stilecount.sources.readings import without_headers
-from stilecount.sources.sinks import write_report
+from stilecount.sources.sinks import write_report, write_table
 
 
 def reading_key_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,12 +63,34 @@ def _profile_rows(report: str, df: DataFrame, item_cols: list[str], count_col: s
     return df.select(F.lit(report).alias("report"), item.alias("item"), count.alias("n"))
 
 
+def _write_parts(parts: list[tuple[str, DataFrame, bool]], path: str) -> None:
+    """Write each report to its own folder: bounded ones as one ordered file, the rest distributed."""
+    for name, df, bounded in parts:
+        if bounded:
+            write_report(df, f"{path}/{name}", ["item"])
+        else:
+            write_table(df, f"{path}/{name}")
+
+
+def _union(parts: list[tuple[str, DataFrame, bool]]) -> DataFrame:
+    report = parts[0][1]
+    for _, df, _ in parts[1:]:
+        report = report.unionByName(df)
+    return report
+
+
+def _part(name: str, df: DataFrame, item_cols: list[str], count_col: str | None, bounded: bool):
+    return name, _profile_rows(name, df, item_cols, count_col), bounded
+
+
 def profile_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten reading profile reports as one long table (report, item, n).
 
     Reports: entries min/max, exits min/max, station counts, the date, time,
     description and division domains, and key collisions. With ``out_dir``
-    each report is also written as its own small ordered file.
+    each report is written to its own folder: the top-k lists and the date
+    and time domains (bounded by k, the calendar and the clock) as one ordered
+    file, the reports that grow with the data as distributed tables.
     """
     loaded = without_headers(inputs.loaded(spark, data_dir))
     extremes = quality.counter_extremes(loaded)
@@ -76,19 +98,17 @@ def profile_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     for counter in ("entries", "exits"):
         for side in ("min", "max"):
             rows = extremes.where((F.col("counter") == counter) & (F.col("side") == side))
-            parts.append(_profile_rows(f"{counter}_{side}", rows, ["rank", "value"], None))
+            parts.append(_part(f"{counter}_{side}", rows, ["rank", "value"], None, True))
     domains = quality.domain_values(loaded)
-    parts.append(_profile_rows("station_counts", domains.where(F.col("field") == "station"), ["value"], "n"))
-    for field, name in (("read_date", "dates"), ("read_time", "times"), ("audit_desc", "descriptions"), ("division", "divisions")):
-        parts.append(_profile_rows(name, domains.where(F.col("field") == field), ["value"], "n"))
+    parts.append(_part("station_counts", domains.where(F.col("field") == "station"), ["value"], "n", False))
+    for field, name, bounded in (("read_date", "dates", True), ("read_time", "times", True),
+                                 ("audit_desc", "descriptions", False), ("division", "divisions", False)):
+        parts.append(_part(name, domains.where(F.col("field") == field), ["value"], "n", bounded))
     collisions = cleaning.key_collisions(cleaning.drop_header_rows(loaded))
-    parts.append(_profile_rows("key_collisions", collisions, cleaning.COLLISION_KEY, "collision_count"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    parts.append(_part("key_collisions", collisions, cleaning.COLLISION_KEY, "collision_count", False))
     if out_dir is not None:
-        write_report(report, f"{out_dir}/reading_profile", ["report", "item"])
-    return report
+        _write_parts(parts, f"{out_dir}/reading_profile")
+    return _union(parts)
 
 
 def test_positive_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,23 +145,22 @@ def profile_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """The seven test profile reports as one long table (report, item, n).
 
     Reports: positive min/max, rates over 100, the rate text listing,
-    positive above total, rows per version and rows per zone.
+    positive above total, rows per version and rows per zone. With
+    ``out_dir`` each is written to its own folder; the row listings that grow
+    with the data are written distributed.
     """
     snaps = inputs.snapshots(spark, data_dir)
     extremes = quality.positive_extremes(snaps)
     row_cols = ["snapshot_ts", "modzcta", "positive", "total", "perc_pos"]
     parts = [
-        _profile_rows("positive_min", extremes.where(F.col("side") == "min"), ["rank", *row_cols], None),
-        _profile_rows("positive_max", extremes.where(F.col("side") == "max"), ["rank", *row_cols], None),
-        _profile_rows("rate_over_100", quality.rate_over_limit(snaps), ["snapshot_ts", "modzcta", "positive", "total", "rate"], None),
-        _profile_rows("rate_texts", quality.rate_text_audit(snaps), ["perc_pos", "numeric"], "n"),
-        _profile_rows("positive_over_total", quality.positive_over_total(snaps), ["snapshot_ts", "modzcta", "positive", "total"], None),
-        _profile_rows("rows_per_version", quality.snapshot_row_counts(snaps), ["snapshot_ts", "date"], "n"),
-        _profile_rows("rows_per_zone", quality.value_counts(snaps, "modzcta"), ["modzcta"], "n"),
+        _part("positive_min", extremes.where(F.col("side") == "min"), ["rank", *row_cols], None, True),
+        _part("positive_max", extremes.where(F.col("side") == "max"), ["rank", *row_cols], None, True),
+        _part("rate_over_100", quality.rate_over_limit(snaps), ["snapshot_ts", "modzcta", "positive", "total", "rate"], None, False),
+        _part("rate_texts", quality.rate_text_audit(snaps), ["perc_pos", "numeric"], "n", False),
+        _part("positive_over_total", quality.positive_over_total(snaps), ["snapshot_ts", "modzcta", "positive", "total"], None, False),
+        _part("rows_per_version", quality.snapshot_row_counts(snaps), ["snapshot_ts", "date"], "n", False),
+        _part("rows_per_zone", quality.value_counts(snaps, "modzcta"), ["modzcta"], "n", False),
     ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
     if out_dir is not None:
-        write_report(report, f"{out_dir}/test_profile", ["report", "item"])
-    return report
+        _write_parts(parts, f"{out_dir}/test_profile")
+    return _union(parts)

@@ -86,3 +86,14 @@ def test_version_files_stack(spark, scratch_dir):
         ("2020-04-01T21:00:00-04:00", "NA", 5, 6, None),
         ("2020-04-25T17:00:00-04:00", "10001", 20, 60, "33.33"),
     ]
+
+
+def test_profile_reports_are_written_per_report(spark, small_dir, scratch_dir):
+    from stilecount.plans import report_jobs
+
+    report = report_jobs.profile_readings(spark, small_dir, scratch_dir)
+    names = {r.report for r in report.select("report").distinct().collect()}
+    written = set(os.listdir(f"{scratch_dir}/reading_profile"))
+    assert written == names
+    single = [p for p in os.listdir(f"{scratch_dir}/reading_profile/dates") if p.startswith("part-")]
+    assert len(single) == 1
