@@ -97,3 +97,12 @@ def test_profile_reports_are_written_per_report(spark, small_dir, scratch_dir):
     assert written == names
     single = [p for p in os.listdir(f"{scratch_dir}/reading_profile/dates") if p.startswith("part-")]
     assert len(single) == 1
+
+
+def test_jobs_write_below_the_checkpoint_folder(spark):
+    from stilecount.workspace import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base.startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
+    first, second = run_dir(spark, "job"), run_dir(spark, "job")
+    assert first.startswith(base) and first != second
