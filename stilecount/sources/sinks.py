@@ -23,6 +23,10 @@ def write_table(
     """
     if order_by:
         df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    elif partition_by:
+        # Group rows by output folder first; adaptive execution splits a large folder over several
+        # tasks and merges small ones, so each folder gets a few right-sized files.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
