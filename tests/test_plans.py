@@ -29,9 +29,13 @@ def test_reading_scan_is_pruned(spark, small_dir, capsys):
     assert reading and all("division" not in s and "ca:" not in s and "source_file" not in s for s in reading)
 
 
-def test_repair_exchanges_once_per_key(spark, small_dir, capsys):
+def test_repair_is_skew_safe(spark, small_dir, capsys):
     text = plan_text(JOBS["device_daily_flow"](spark, small_dir), capsys)
+    # Exact copies collapse in every task before the first exchange.
+    assert "partial_count" in text
+    # Cleaning hashes by position and reading day, not by a coarser key.
     exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
-    big = [e for e in exchanges if "read_time" in e or "linename" in e]
-    # One exchange on the collision key (cleaning) and one on the device key (repair); the distinct reuses the first.
-    assert len(big) <= 3
+    keys = [[part.split("#")[0] for part in e.split(", ")[:-1]] for e in exchanges]
+    assert ["unit", "scp", "station", "read_date"] in keys
+    # Only the first two readings per device-day reach the device exchange.
+    assert "WindowGroupLimit" in text
