@@ -76,12 +76,20 @@ def stale_reversed(reversed_devices: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def row_reconcile(source: DataFrame, written: DataFrame) -> DataFrame:
-    """One row comparing the input line count with the written row count."""
-    rows_in = source.agg(F.count(F.lit(1)).alias("rows_in"))
-    rows_out = written.agg(F.count(F.lit(1)).alias("rows_out"))
-    return rows_in.crossJoin(rows_out).select(
-        "rows_in", "rows_out", (F.col("rows_in") == F.col("rows_out")).alias("equal")
+    """One row comparing the input line count with the written row count.
+
+    Both tables are counted in one aggregation over their union, each row
+    marked by the side it came from.
+    """
+    marks = source.select(F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
+        written.select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
+    )
+    counts = marks.agg(F.sum("_in").cast("bigint").alias("rows_in"), F.sum("_out").cast("bigint").alias("rows_out"))
+    counts = counts.select(
+        F.coalesce("rows_in", F.lit(0).cast("bigint")).alias("rows_in"),
+        F.coalesce("rows_out", F.lit(0).cast("bigint")).alias("rows_out"),
     )
+    return counts.select("rows_in", "rows_out", (F.col("rows_in") == F.col("rows_out")).alias("equal"))
 
 
 def positive_extremes(snapshots: DataFrame, k: int = 10) -> DataFrame:
