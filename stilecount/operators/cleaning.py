@@ -31,8 +31,9 @@ def drop_header_rows(loaded: DataFrame) -> DataFrame:
 def key_collisions(readings: DataFrame) -> DataFrame:
     """Collision keys with two or more rows, exact repeats counted, with ``collision_count``.
 
-    One aggregation: the map-side partial count collapses repeats before the
-    shuffle, and a key is a single reading time, so no key is hot.
+    One aggregation: the map-side partial count collapses a key's rows in
+    every task before the shuffle, so even a key repeated millions of times
+    moves as one row per task.
     """
     return (
         readings.groupBy(*COLLISION_KEY)
