@@ -15,8 +15,13 @@ TEST_SNAPSHOTS = "test_snapshots"
 ZIP_INCOME = "zip_income"
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
+
+
 def _schema(fields: str) -> T.StructType:
-    return T.StructType.fromDDL(fields)
+    """A schema from ``"name type, name type"`` text, built without a running session."""
+    pairs = [f.strip().split(" ") for f in fields.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind], True) for name, kind in pairs])
 
 
 # Declared schemas of the raw tables: reading them needs no schema inference pass over file footers.
