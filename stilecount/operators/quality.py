@@ -140,3 +140,15 @@ def snapshot_row_counts(snapshots: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select("snapshot_ts", local_date("snapshot_ts").alias("date"), "n")
     )
+
+
+def sorted_column(df: DataFrame, column: str) -> DataFrame:
+    """A whole text column in descending order, with whether each value reads as a number.
+
+    Non-numeric text and NULLs gather at the ends of the listing, which is how
+    bad published values are spotted by eye. A distributed, range-partitioned
+    sort: the listing grows with the data and is never gathered into one task.
+    """
+    return df.select(F.col(column).alias("value"), is_decimal_text(column).alias("numeric")).orderBy(
+        F.col("value").desc_nulls_last()
+    )

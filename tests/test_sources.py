@@ -106,3 +106,11 @@ def test_jobs_write_below_the_checkpoint_folder(spark):
     assert base.startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
     first, second = run_dir(spark, "job"), run_dir(spark, "job")
     assert first.startswith(base) and first != second
+
+
+def test_sorted_column_lists_every_value(spark):
+    from stilecount.operators.quality import sorted_column
+
+    df = spark.createDataFrame([("33.33",), ("NA",), (None,), ("100.5",), ("7",)], "perc_pos string")
+    rows = [tuple(r) for r in sorted_column(df, "perc_pos").collect()]
+    assert rows == [("NA", False), ("7", True), ("33.33", True), ("100.5", True), (None, None)]
