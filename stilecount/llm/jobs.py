@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stilecount.llm import bpe, fingerprints, host_rules, mixing, quality_classifier
+from stilecount.llm import bpe, fingerprints, host_rules, mixing, page_text, quality_classifier, toxicity
 from stilecount.llm.store import written
 from stilecount.sources.tables import read_table
 
@@ -17,6 +17,12 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    rows = page_text.extract(read_table(spark, data_dir, "pages"))
+    return rows.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the bytes they decode to."""
     ranks = ranks_file()
@@ -49,6 +55,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is toxic; a fifth of the keys is held out from learning."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    network = toxicity.fit(docs, labels.where(quality_classifier.fold("doc_id", 5) != 0))
+    return toxicity.score(docs, network).select(
+        "doc_id", (quality_classifier.fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     rows = mixing.mix(read_table(spark, data_dir, "documents"))

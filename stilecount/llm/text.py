@@ -81,9 +81,9 @@ class ByteHashes:
         return mix((self.sums[width : width + n] - self.sums[:n]) * self.down[:n] + np.uint64(width))
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the index of each text's first word (with the total as last entry)."""
-    solid = ~SPACE[data]
+    solid = ~space[data]
     filled = bounds[1:] > bounds[:-1]
     start, end = solid.copy(), solid.copy()
     start[1:] &= ~solid[:-1]
