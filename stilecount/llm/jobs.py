@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stilecount.llm import bpe, fingerprints, host_rules, mixing, page_text, quality_classifier, toxicity
+from stilecount.llm import bpe, fingerprints, host_rules, mixing, page_text, quality_classifier, shingle_join, toxicity
 from stilecount.llm.store import written
 from stilecount.sources.tables import read_table
 
@@ -29,6 +29,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.digests(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest doc_id."""
+    return shingle_join.linked(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of every document and whether it is kept after its own and its source's verdict."""
     rows = host_rules.host_verdicts(read_table(spark, data_dir, "documents"))
@@ -77,6 +82,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("_poor")), "left_anti")
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of every group of near copies."""
+    return shingle_join.without_near_copies(docs)
+
+
 def keep_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source comes near its target."""
     return mixing.mixed(docs)

@@ -96,19 +96,25 @@ def words(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = SPACE) -> tu
     return start, end, np.searchsorted(start, bounds)
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[np.ndarray]:
-    """Per text, the sorted distinct hashes of its runs of ``width`` lower-cased words.
+def shingles(data: np.ndarray, bounds: np.ndarray, width: int = 5) -> tuple[np.ndarray, list[slice]]:
+    """Hashes of runs of ``width`` lower-cased words, and where each text's own lie.
 
-    A text of fewer words gives its whole sequence as one shingle; a text without words gives none.
+    A text of fewer words gives its whole sequence as one run; a text without words gives none.
     """
     start, end, first = words(data, bounds)
     if not len(start):
-        return [np.zeros(0, np.uint64)] * (len(bounds) - 1)
+        return np.zeros(0, np.uint64), [slice(0, 0)] * (len(bounds) - 1)
     codes = ByteHashes(LOWER[data]).of(start, end)
     last = np.repeat(first[1:], np.diff(first))
     total = np.zeros(len(codes), np.uint64)
     for k in range(width):
         there = np.arange(k, len(codes) + k) < last
-        total += np.where(there, mix(np.append(codes[k:], np.zeros(k, np.uint64)) + np.uint64(k + 1)), np.uint64(0)) * np.uint64(2 * k + 3)
-    total = mix(total)
-    return [np.unique(total[a : max(a + 1, b - width + 1)]) if b > a else total[:0] for a, b in zip(first[:-1], first[1:], strict=True)]
+        word = mix(np.append(codes[k:], np.zeros(k, np.uint64)) + np.uint64(k + 1))
+        total += np.where(there, word, np.uint64(0)) * np.uint64(2 * k + 3)
+    return mix(total), [slice(a, max(a + 1, b - width + 1) if b > a else a) for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
+def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[np.ndarray]:
+    """Per text, the sorted distinct hashes of ``shingles``."""
+    codes, own = shingles(data, bounds, width)
+    return [np.unique(codes[part]) for part in own]
