@@ -10,6 +10,8 @@ from stilecount.llm.store import written
 # Each stage takes (spark, documents, folder of raw tables); all but the last return documents.
 STAGES = [
     ("quality", jobs.keep_good),
+    ("near_copies", jobs.keep_one_of_each),
+    ("repeats", jobs.cut_repeats),
     ("mix", jobs.keep_mix),
     ("tokens", jobs.to_tokens),
 ]

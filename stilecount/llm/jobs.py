@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stilecount.llm import bpe, fingerprints, host_rules, mixing, page_text, quality_classifier, shingle_join, toxicity
+from stilecount.llm import bpe, fingerprints, host_rules, mixing, page_text, piece_counts, quality_classifier, repeats, shingle_join, toxicity
 from stilecount.llm.store import written
 from stilecount.sources.tables import read_table
 
@@ -60,6 +60,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 200 bytes, and a digest of the rest."""
+    rows = repeats.without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return piece_counts.count_pieces(read_table(spark, data_dir, "documents"), ranks_file())
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a document is toxic; a fifth of the keys is held out from learning."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
@@ -87,6 +98,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return shingle_join.without_near_copies(docs)
 
 
+def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document without the passages that repeat elsewhere; a character cut in half becomes U+FFFD."""
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    rows = repeats.without_repeats(docs).select("row.*", text.alias("text")).select(*docs.columns)
+    return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
+
+
 def keep_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source comes near its target."""
     return mixing.mixed(docs)
