@@ -29,8 +29,8 @@ WIDTH = 200
 ANCHOR = 32
 # Runs whose texts share a suffix array.
 SHARD_RUNS = 2000
-# An anchor with more different runs than this has them dealt to several shards.
-ANCHOR_RUNS = 500
+# An anchor with more different runs than this (about 2 MB of text) has them dealt to several shards.
+ANCHOR_RUNS = 8000
 
 _PLACE = np.uint64((1 << 30) - 1)
 
