@@ -113,7 +113,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     return docs.select("key", "text", "hash").mapInArrow(run, f"key {kind}, hash long, id long, n long, bits binary, keys array<long>")
 
 
-def _possible(n: int, bits: np.ndarray, others: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+def _possible(n, bits: np.ndarray, others: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
     """Whether a set could reach the threshold with each other one, by sizes and bit counts."""
     here = np.bitwise_count(bits & ~other_bits).sum(1)
     there = np.bitwise_count(other_bits & ~bits).sum(1)
@@ -159,6 +159,21 @@ def _propose(members: DataFrame, whole: bool) -> DataFrame:
     return members.groupBy("tile").applyInArrow(pairs, "a long, b long").distinct()
 
 
+def _possible_twos(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the tiles with two members that could reach the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = ((x.field("id").to_numpy(), x.field("n").to_numpy(), x.field("bits").to_pylist()) for x in batch.columns)
+                x, y = (np.frombuffer(b"".join(side[2]), np.uint64).reshape(batch.num_rows, -1) for side in (a, b))
+                keep = _possible(a[1], x, b[1], y)
+                yield pa.RecordBatch.from_arrays([pa.array(a[0][keep]), pa.array(b[0][keep])], names=["a", "b"])
+
+    member = F.struct("id", "n", "bits")
+    return members.groupBy("tile").agg(F.min(member).alias("x"), F.max(member).alias("y")).select("x", "y").mapInArrow(run, "a long, b long")
+
+
 def _settle(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets reach the threshold, by intersecting the sorted sets."""
 
@@ -185,9 +200,11 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 codes = [x.tobytes() for x in shingle_sets(data, bounds)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(codes)), pa.array(codes, pa.binary())], names=["id", "codes"])
 
-    named = wanted.withColumnsRenamed({"key": "_key", "hash": "_hash"})
-    texts = docs.join(named, F.col("key").eqNullSafe(F.col("_key")) & (F.col("hash") == F.col("_hash")))
-    return texts.select("id", "text").mapInArrow(run, "id long, codes binary").dropDuplicates(["id"])
+    # One number stands for key and text, so that rows repeating both can be dropped where the join has put them.
+    place = F.xxhash64("key", "hash")
+    named = wanted.select("id", place.alias("place"))
+    texts = docs.select("text", place.alias("place")).join(named, "place").dropDuplicates(["place"])
+    return texts.select("id", "text").mapInArrow(run, "id long, codes binary")
 
 
 def linked(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,12 +230,12 @@ def linked(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
         .where("size > 1").distinct()
     )
     members = written(tiles.join(classes.select("id", "n", "bits"), "id"), "shingle-tiles")
-    wanted = members.select("id").distinct().join(classes.select("id", "first.*"), "id")
-    sets = written(_sets(rows, wanted), "shingle-sets")
-
-    twos = members.where("size = 2").groupBy("tile").agg(F.min("id").alias("a"), F.max("id").alias("b")).select("a", "b")
     large = members.where("size > 2").withColumn("component", F.col("id"))
-    links = written(_settle(twos.unionByName(_propose(large, whole=False)).distinct(), sets), "shingle-links")
+    pairs = written(_possible_twos(members.where("size = 2")).unionByName(_propose(large, whole=False)).distinct(), "shingle-pairs")
+    # A set without any pair here has no possible link at all.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes.select("id", "first.*"), "id")
+    sets = written(_sets(rows, wanted), "shingle-sets")
+    links = written(_settle(pairs, sets), "shingle-links")
     groups = written(components(links), "shingle-components")
 
     placed = large.drop("component").join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
