@@ -5,7 +5,7 @@ Each job is a function (spark, data_dir, out_dir=None) -> DataFrame.
 
 from __future__ import annotations
 
-from stilecount.plans import approx_jobs, flow_jobs, model_jobs, relation_jobs, report_jobs, test_jobs
+from stilecount.plans import approx_jobs, flow_jobs, model_jobs, relation_jobs, report_jobs, positivity_jobs
 
 JOBS = {
     "load_readings": flow_jobs.load_readings,
@@ -47,14 +47,14 @@ JOBS = {
     "snapshot_row_counts": report_jobs.snapshot_row_counts,
     "zone_row_counts": report_jobs.zone_row_counts,
     "profile_tests": report_jobs.profile_tests,
-    "clean_tests": test_jobs.clean_tests,
-    "city_daily_rate": test_jobs.city_daily_rate,
-    "city_rate_change": test_jobs.city_rate_change,
-    "zone_rate_change": test_jobs.zone_rate_change,
-    "zone_case_total": test_jobs.zone_case_total,
-    "test_zone_coverage": test_jobs.test_zone_coverage,
-    "stations_without_tests": test_jobs.stations_without_tests,
-    "zone_flow_vs_cases": test_jobs.zone_flow_vs_cases,
+    "clean_tests": positivity_jobs.clean_tests,
+    "city_daily_rate": positivity_jobs.city_daily_rate,
+    "city_rate_change": positivity_jobs.city_rate_change,
+    "zone_rate_change": positivity_jobs.zone_rate_change,
+    "zone_case_total": positivity_jobs.zone_case_total,
+    "test_zone_coverage": positivity_jobs.test_zone_coverage,
+    "stations_without_tests": positivity_jobs.stations_without_tests,
+    "zone_flow_vs_cases": positivity_jobs.zone_flow_vs_cases,
     "clean_income": relation_jobs.clean_income,
     "zone_relation": relation_jobs.zone_relation,
     "zone_relation_latest": relation_jobs.zone_relation_latest,

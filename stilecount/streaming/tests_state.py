@@ -1,14 +1,15 @@
 """Idempotent loading of published test-count versions into the clean tests table.
 
-Clean rows are stored partitioned by version time, so loading a version
-replaces exactly that version's partition: a version delivered twice is
-counted once, while two distinct versions of one day both stay. A small table
-records which versions are loaded.
+Clean rows are stored partitioned by version time, and loading rows of a version
+rewrites exactly that version's partition: a version delivered twice is counted
+once, one delivered in several files is complete, and two distinct versions of
+one day both stay. A small table records which versions are loaded.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,33 +64,41 @@ class TestsState:
         return self._read("clean_tests", CLEAN_SCHEMA).drop("version")
 
     def load(self, snapshots: DataFrame) -> None:
-        """Load the versions in ``snapshots`` (raw rows), replacing any earlier load of the same versions."""
-        rows = snapshots.select(*SNAPSHOT_SCHEMA.fieldNames()).withColumn("version", F.col("snapshot_ts"))
-        clean = clean_tests(rows, keep=["version"])
+        """Add the versions in ``snapshots`` (raw rows, optionally with the ``file_name`` they came in).
+
+        A row that several deliveries of a version hold counts once for each time that
+        one delivery repeats it, so a version may come twice, or in several files.
+        """
+        rows = snapshots.select(
+            *SNAPSHOT_SCHEMA.fieldNames(), F.col("snapshot_ts").alias("version"),
+            (F.col("file_name") if "file_name" in snapshots.columns else F.lit("")).alias("file_name"),
+        )
+        fields = CLEAN_SCHEMA.fieldNames()
+        arrived = clean_tests(rows, keep=["version", "file_name"]).groupBy(*fields, "file_name").count()
+        versions = rows.select("version").distinct()
+        stored = self._read("clean_tests", CLEAN_SCHEMA).join(versions, "version", "left_semi").groupBy(*fields).count()
+        times = arrived.drop("file_name").unionByName(stored).groupBy(*fields).agg(F.max("count").alias("_times"))
+        whole = times.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*fields)
+        # The new content is computed from the partitions it replaces, so it is written aside first.
+        aside = os.path.join(self.path, f"staging/{uuid.uuid4().hex[:12]}")
+        whole.write.parquet(aside)
         (
-            clean.write.mode("overwrite")
+            self.spark.read.schema(whole.schema).parquet(aside).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version")
             .parquet(os.path.join(self.path, "clean_tests"))
         )
-        versions = rows.select("snapshot_ts").distinct().join(self.loaded_versions(), "snapshot_ts", "left_anti")
-        versions.write.mode("append").parquet(os.path.join(self.path, "versions"))
+        fresh = versions.withColumnRenamed("version", "snapshot_ts").join(self.loaded_versions(), "snapshot_ts", "left_anti")
+        fresh.write.mode("append").parquet(os.path.join(self.path, "versions"))
 
 
 def start_tests_stream(
     spark: SparkSession, incoming: str, state: TestsState, checkpoint: str, max_files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Load every arriving version file (Parquet rows of one version) into ``state``, then stop.
-
-    Versions already loaded are skipped; the checkpoint keeps the progress
-    across restarts.
-    """
+    """Load every arriving version file (Parquet rows) into ``state``, then stop; the checkpoint keeps the progress."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(state.loaded_versions(), "snapshot_ts", "left_anti")
-        # A version that arrived twice in one batch counts once: keep the rows of its first file.
-        first_file = fresh.groupBy("snapshot_ts").agg(F.min("file_name").alias("file_name"))
-        state.load(fresh.join(first_file, ["snapshot_ts", "file_name"], "left_semi"))
+        state.load(batch)
 
     source = (
         spark.readStream.schema(SNAPSHOT_SCHEMA)

@@ -5,11 +5,13 @@ The weekly lines are made up for the test.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from stilecount.operators import cleaning, counters
+from stilecount.operators import cleaning, counters, zones
 from stilecount.sources.readings import READING_FIELDS
 from stilecount.streaming.readings_state import ReadingsState
+from stilecount.streaming.tests_state import TestsState
 
 
 def line(file, dev, day, time, entries, exits, desc="REGULAR"):
@@ -41,9 +43,9 @@ def test_merge_equals_batch(spark, scratch_dir):
     loaded = spark.createDataFrame(weekly_lines(), schema)
     reversed_devices = spark.createDataFrame([], "unit string, scp string, station string, linename string")
     state = ReadingsState(spark, f"{scratch_dir}/state", reversed_devices, buckets=4)
-    state.bootstrap(loaded.where(F.col("source_file") < "turnstile_190126.txt"), "0")
+    state.bootstrap(loaded.where(F.col("source_file") < "turnstile_190126.txt"))
     newest = loaded.where(F.col("source_file") == "turnstile_190126.txt")
-    state.merge(newest, "1")
+    state.merge(newest, "0")
     first = sorted(map(tuple, state.device_daily().collect()), key=str)
     state.merge(newest, "2")
     again = sorted(map(tuple, state.device_daily().collect()), key=str)
@@ -54,3 +56,51 @@ def test_merge_equals_batch(spark, scratch_dir):
     assert again == expected
     stored_clean = sorted(map(tuple, state.clean_readings().collect()), key=str)
     assert stored_clean == sorted(map(tuple, cleaning.clean_readings(loaded).collect()), key=str)
+
+
+def test_history_survives_the_stream_and_a_stop_before_the_rollups(spark, scratch_dir, monkeypatch):
+    schema = "source_file string, " + ", ".join(f"{f} string" for f in READING_FIELDS)
+    loaded = spark.createDataFrame(weekly_lines(), schema)
+    none = spark.createDataFrame([], "unit string, scp string, station string, linename string")
+    places = spark.createDataFrame([(0, "ALPHA", "00001")], "idx long, station string, zipcode string")
+    city = spark.createDataFrame([("00001", "NORTH")], "zone string, borough string")
+    state = ReadingsState(spark, f"{scratch_dir}/state", none, buckets=4)
+    state.bootstrap(loaded.where(F.col("source_file") == "turnstile_190112.txt"))
+    second = loaded.where(F.col("source_file") == "turnstile_190119.txt")
+    with monkeypatch.context() as broken:
+        broken.setattr(ReadingsState, "refresh_rollups", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            state.merge(second, "0", places, city)
+    state.merge(second, "0", places, city)
+    state.merge(loaded.where(F.col("source_file") == "turnstile_190126.txt"), "1", places, city)
+    flows = counters.daily_flow(cleaning.clean_readings(loaded, keep_text_date=True), none)
+    expected = zones.zone_daily(zones.station_daily(flows), places, city)
+    assert sorted(map(tuple, state.device_daily().collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
+    assert sorted(map(tuple, state.zone_daily().collect())) == sorted(map(tuple, expected.collect()))
+    with pytest.raises(ValueError):
+        state.bootstrap(second)
+
+
+def test_an_emptied_month_holds_no_rows(spark, scratch_dir):
+    """Later recovered audits remove a device's only readings of a month."""
+    schema = "source_file string, " + ", ".join(f"{f} string" for f in READING_FIELDS)
+    first = spark.createDataFrame([line("a.txt", "0", d, "00:00:00", 100 * d, d, "RECOVR AUD") for d in (3, 40)], schema)
+    later = spark.createDataFrame([line("b.txt", "0", 40, "00:00:00", 7, 7, "RECOVR AUD")], schema)
+    none = spark.createDataFrame([], "unit string, scp string, station string, linename string")
+    state = ReadingsState(spark, f"{scratch_dir}/state", none, buckets=1)
+    state.bootstrap(first)
+    state.merge(later, "0")
+    every = first.unionByName(later)
+    assert sorted(map(tuple, state.clean_readings().collect()), key=str) == sorted(map(tuple, cleaning.clean_readings(every).collect()), key=str)
+    flows = counters.daily_flow(cleaning.clean_readings(every, keep_text_date=True), none)
+    assert sorted(map(tuple, state.device_daily().collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
+
+
+def test_a_version_in_two_files_is_complete(spark, scratch_dir):
+    schema = "snapshot_ts string, modzcta string, positive long, total long, perc_pos string, file_name string"
+    stamp = "2020-04-02T21:00:00-04:00"
+    rows = [(stamp, "10001", 5, 10, "50.00", "a"), (stamp, "10002", 1, 10, "10.00", "b")]
+    state = TestsState(spark, f"{scratch_dir}/tests")
+    for part in (rows[:1], rows[1:], rows):
+        state.load(spark.createDataFrame(part, schema))
+    assert sorted(r["zone"] for r in state.clean_tests().collect()) == ["10001", "10002"]
