@@ -122,7 +122,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
         counts = state.groupBy("source").count().withColumnRenamed("source", "_source")
         last = (counts.agg(F.max("count")).first()[0] or 0) <= BLOCK_ROWS
         sized = state.join(counts, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-        state = written(_decide(sized, turn, last), f"mix-turn-{turn}")
+        state = written(_decide(sized, turn), f"mix-turn-{turn}")
         decided.append(state.where(~undecided))
         state, turn = state.where(undecided), turn + 1
     result = reduce(DataFrame.unionByName, decided)
@@ -130,19 +130,20 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     return one.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", "copies")
 
 
-def _decide(sized: DataFrame, turn: int, last: bool) -> DataFrame:
-    """One flight over blocks of each source's documents; the last one also lands."""
+def _decide(sized: DataFrame, turn: int) -> DataFrame:
+    """One flight over blocks of each source's documents; a source that fits one block also lands."""
     blocks = F.ceil(F.col("count") / BLOCK_ROWS)
-    placed = sized.withColumn("block", F.pmod(F.xxhash64("key", "size", F.lit(turn)), blocks)).drop("count")
-    schema = placed.drop("block").schema
+    placed = sized.withColumn("whole", blocks == 1).withColumn("block", F.pmod(F.xxhash64("key", "size", F.lit(turn)), blocks)).drop("count")
+    schema = placed.drop("block", "whole").schema
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.drop(["block"])
+        lands = table["whole"][0].as_py()
+        table = table.drop(["block", "whole"])
         order = np.lexsort([table["key"].to_pandas().astype(str), table["size"].to_numpy()])
         table = table.take(order)
         size = table["size"].to_numpy() * table["rows"].to_numpy().astype(float)
         chance = fly(table["chance"].to_numpy(), size)
-        if last:
+        if lands:
             chance = land(chance, size)
         return table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chance))
 
