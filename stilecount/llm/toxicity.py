@@ -60,18 +60,25 @@ def encoded(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.stack([(b % np.uint64(BUCKETS)).astype(np.uint16) for b in buckets], 1), first, np.diff(seen).argmax(0)
 
 
-def _windows(vectors: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
-    """Each word's vector beside those of the next words of its text; zeros beyond the end."""
-    last = np.repeat(first[1:], np.diff(first))
-    parts = [vectors]
+def _windows(vectors: np.ndarray, last: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """The vectors of the words at ``at`` beside those of the next words of their text; zeros beyond its end."""
+    parts = [vectors[at]]
     for k in range(1, width):
-        moved = np.zeros_like(vectors)
-        moved[:-k] = vectors[k:]
-        moved[np.arange(k, len(vectors) + k) >= last] = 0
-        parts.append(moved)
+        inside = at + k < last[at]
+        parts.append(vectors[np.where(inside, at + k, 0)] * inside[:, None])
     return np.hstack(parts)
 
 
+def _convolved(vectors: np.ndarray, last: np.ndarray, filters: np.ndarray, width: int) -> np.ndarray:
+    """Value of each filter at each word, without building the windows."""
+    size = vectors.shape[1]
+    values = vectors @ filters[:size]
+    for k in range(1, width):
+        inside = np.arange(k, len(vectors)) < last[:-k]
+        values[:-k] += (vectors[k:] @ filters[k * size : (k + 1) * size]) * inside[:, None]
+    return values
+
+
 @dataclass
 class Network:
     embeddings: np.ndarray
@@ -86,10 +93,10 @@ class Network:
         """Largest value of each filter in each text, at least 0, with a constant last column."""
         out = np.zeros((len(first) - 1, len(WIDTHS) * FILTERS + 1), np.float32)
         out[:, -1] = 1
-        some = np.diff(first) > 0
+        some, last = np.diff(first) > 0, np.repeat(first[1:], np.diff(first))
         if some.any():
             for k, width in enumerate(WIDTHS):
-                values = _windows(vectors, first, width) @ self.filters[k]
+                values = _convolved(vectors, last, self.filters[k], width)
                 out[some, k * FILTERS : (k + 1) * FILTERS] = np.maximum(np.maximum.reduceat(values, first[:-1][some]), 0)
         return out
 
@@ -116,15 +123,15 @@ def _train(network: Network, texts: list[np.ndarray], labels: np.ndarray, rounds
     """Fit filters and output by Adam on the logistic loss; returns the final value of each text."""
     first = np.cumsum([0, *map(len, texts)])
     vectors = network.vectors(np.concatenate(texts))
-    inputs = [_windows(vectors, first, width) for width in WIDTHS]
+    last = np.repeat(first[1:], np.diff(first))
     weight = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
     parameters = [*network.filters, network.output]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     for step in range(1, rounds + 1):
         pooled, best = np.ones((len(texts), len(network.output)), np.float32), []
-        for k, rows in enumerate(inputs):
-            values = rows @ network.filters[k]
+        for k, width in enumerate(WIDTHS):
+            values = _convolved(vectors, last, network.filters[k], width)
             top = np.maximum.reduceat(values, first[:-1])
             at = np.zeros(top.shape, np.int64)
             where, which = np.nonzero(values == top[owner])
@@ -134,10 +141,10 @@ def _train(network: Network, texts: list[np.ndarray], labels: np.ndarray, rounds
         value = pooled @ network.output
         error = ((1 / (1 + np.exp(-np.clip(value, -60, 60))) - labels) * weight).astype(np.float32)
         slopes = []
-        for k, rows in enumerate(inputs):
+        for k, width in enumerate(WIDTHS):
             part = slice(k * FILTERS, (k + 1) * FILTERS)
             back = error[:, None] * network.output[part] * (pooled[:, part] > 0)
-            slopes.append(np.stack([rows[best[k][:, f]].T @ back[:, f] for f in range(FILTERS)], 1))
+            slopes.append(np.stack([_windows(vectors, last, best[k][:, f], width).T @ back[:, f] for f in range(FILTERS)], 1))
         slopes.append(pooled.T @ error + 1e-4 * network.output)
         for p, slope, (mean, square) in zip(parameters, slopes, moments, strict=True):
             mean += 0.1 * (slope - mean)
