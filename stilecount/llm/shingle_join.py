@@ -75,11 +75,9 @@ def profiles(docs: DataFrame) -> DataFrame:
         cell = (codes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
         picked = np.argsort(rank[cell], kind="stable")[:keep] if rank[cell].any() else np.arange(keep)
         codes, many = codes[picked], blocks[cell[picked]]
-        if (many == 1).all():
-            return codes
-        # Blocks of a common shingle's sets meet pairwise, each pair of blocks in a tile of its own.
-        tiles = []
-        for code, n in zip(codes, many, strict=True):
+        # A rare shingle is its own key in every set. Blocks of a common shingle's sets meet pairwise, each pair in a tile of its own.
+        tiles = [codes[many == 1]]
+        for code, n in zip(codes[many > 1], many[many > 1], strict=True):
             mine, other = int(own) % int(n), np.arange(n)
             pair = (np.minimum(mine, other) * n + np.maximum(mine, other)).astype(np.uint64)
             tiles.append(mix(code + pair))

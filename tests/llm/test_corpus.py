@@ -82,7 +82,8 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies_equal_all_pairs(docs, rows, nothing):
+def near_groups(rows):
+    """(doc_id, shingles, smallest doc_id of the group) of every row, from all pairs."""
     sets = [shingle_set(r[1]) for r in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -90,14 +91,28 @@ def test_near_copies_equal_all_pairs(docs, rows, nothing):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None) for g in group}
-    expected = sorted(((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group)), key=repr)
+    return sorted(((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group)), key=repr)
+
+
+def test_near_copies_equal_all_pairs(docs, rows, nothing):
+    expected = near_groups(rows)
     assert table(shingle_join.linked(docs).select("doc_id", "n_shingles", "component_id")) == expected
     kept = [r["doc_id"] for r in shingle_join.without_near_copies(docs).collect()]
-    assert sorted(k for k in kept if k is not None) == sorted({v for v in least.values() if v is not None})
+    assert sorted(k for k in kept if k is not None) == sorted({v for *_, v in expected if v is not None})
     assert shingle_join.without_near_copies(docs).columns == docs.columns
     assert shingle_join.linked(nothing).count() == 0
 
 
+def test_near_copies_meet_by_rare_shingles_beside_very_common_ones(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE_ROWS", 4)
+    common = " ".join(f"c{i}" for i in range(204))
+    own = [(k, n) for k in range(6) for n in (52, 48)] + [(k, 90) for k in range(6, 20)]
+    rows = [(i, " ".join([common, *(f"w{k}x{j}" for j in range(n))])) for i, (k, n) in enumerate(own)]
+    expected = near_groups(rows)
+    found = shingle_join.linked(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert table(found.select("doc_id", "n_shingles", "component_id")) == expected
+
+
 def test_repeats_equal_every_window(docs, rows, nothing):
     data = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(d[i : i + 200] for _, d in data for i in range(len(d) - 199))
