@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stilecount.llm import bpe, fingerprints, host_rules, mixing, page_text, piece_counts, quality_classifier, repeats, shingle_join, toxicity
@@ -45,9 +45,14 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.compared_with_edits(read_table(spark, data_dir, "documents"))
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score) of every document, learned from the labels whose keys are not held out."""
-    rows = written(quality_classifier.features(docs), "quality-features")
+    """(doc_id, text_hash, score) of every document, learned from the labels whose keys are not held out."""
+    keyed = docs.select(F.struct("doc_id", _text_hash().alias("text_hash")).alias("row"), "text")
+    rows = written(quality_classifier.features(keyed, "row").select("row.*", "features"), "quality-features")
     seen = labels.where(quality_classifier.fold("doc_id", 3) != 1).select("doc_id", "quality").distinct()
     return quality_classifier.score(rows, quality_classifier.fit(rows.join(seen, "doc_id"), "quality"))
 
@@ -88,9 +93,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
-    poor = _scored(docs, read_table(spark, data_dir, "labels")).where("score < 0.5").select(F.col("doc_id").alias("_poor")).distinct()
-    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("_poor")), "left_anti")
+    """Documents that the quality classifier does not reject, each judged by its own text."""
+    poor = _scored(docs, read_table(spark, data_dir, "labels")).where("score < 0.5")
+    poor = poor.select(F.col("doc_id").alias("_poor"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("_poor")) & (_text_hash() == F.col("_hash")), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

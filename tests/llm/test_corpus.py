@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from stilecount.llm import (
-    bpe, fingerprints, host_rules, mixing, page_text, piece_counts, quality_classifier, repeats, shingle_join, suffixes, toxicity,
+    bpe, fingerprints, host_rules, jobs, mixing, page_text, piece_counts, quality_classifier, repeats, shingle_join, suffixes, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, source string, hash string, key int"
@@ -201,6 +201,16 @@ def test_quality_of_held_out_texts(spark, docs, nothing):
     assert quality_classifier.fit(quality_classifier.features(nothing).withColumn("quality", F.lit(1)), "quality") is None
 
 
+def test_a_poor_text_takes_no_other_row_of_its_key_along(spark, tmp_path):
+    """The poor texts are made up."""
+    poor = lambda i: " ".join(w + "###" for w in prose(i, 60).split())
+    texts = [(i, prose(i, 80) if i % 2 else poor(i)) for i in range(200)]
+    spark.createDataFrame([(i, i % 2, 0) for i, _ in texts], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    twice = [(None, prose(901, 80)), (None, poor(902)), (1, poor(903))]
+    kept = jobs.keep_good(spark, spark.createDataFrame(texts + twice, "doc_id long, text string"), str(tmp_path))
+    assert table(kept) == sorted([t for t in texts if t[0] % 2] + twice[:1], key=repr)
+
+
 def test_toxicity_of_held_out_texts(spark, docs, nothing):
     """The telling word is made up."""
     texts = [(i, prose(i, 40) + (" grumblefoot, " if i % 2 else " ") + prose(i + 900, 30)) for i in range(300)]
