@@ -20,7 +20,8 @@ def weekly_profiles(zone_daily_rows: DataFrame) -> DataFrame:
     """Per zone: mean flow per weekday before and after the fall, each as shares of its week.
 
     Shares describe the shape of a week independent of the zone's size; the
-    level change says how far traffic fell. One aggregation of 14 cells.
+    level change says how far traffic fell. A period without traffic has null
+    shares and no level change. One aggregation of 14 cells.
     """
     flow = (F.col("entries") + F.col("exits")).cast("double")
     before = F.col("date").between(F.lit(BEFORE[0]).cast("date"), F.lit(BEFORE[1]).cast("date"))
@@ -33,24 +34,26 @@ def weekly_profiles(zone_daily_rows: DataFrame) -> DataFrame:
     means = zone_daily_rows.groupBy("zone").agg(*cells)
     b_week = sum(F.coalesce(F.col(f"b{d}"), F.lit(0.0)) for d in range(1, 8))
     a_week = sum(F.coalesce(F.col(f"a{d}"), F.lit(0.0)) for d in range(1, 8))
-    shares = [F.coalesce(F.col(f"b{d}"), F.lit(0.0)) / b_week for d in range(1, 8)]
-    shares += [F.coalesce(F.col(f"a{d}"), F.lit(0.0)) / a_week for d in range(1, 8)]
-    return means.where((b_week > 0) & (a_week > 0)).select(
-        "zone", F.array(*shares).alias("profile"), (a_week / b_week - 1.0).alias("level_change")
-    )
+    shares = [F.try_divide(F.coalesce(F.col(f"b{d}"), F.lit(0.0)), b_week) for d in range(1, 8)]
+    shares += [F.try_divide(F.coalesce(F.col(f"a{d}"), F.lit(0.0)), a_week) for d in range(1, 8)]
+    change = F.when((b_week > 0) & (a_week > 0), F.try_divide(a_week, b_week) - 1.0)
+    return means.select("zone", F.array(*shares).alias("profile"), change.alias("level_change"))
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Assign each zone's weekly profile (and level change) to one of ``k`` k-means clusters."""
-    features = profiles.withColumn(
-        "features", array_to_vector(F.concat(F.col("profile"), F.array(F.col("level_change"))))
-    )
-    n = features.count()
+    """Assign each zone's weekly profile (and level change) to one of ``k`` k-means clusters.
+
+    A zone without a level change lacks traffic in one period; its cluster is null.
+    """
+    values = F.transform(F.concat("profile", F.array("level_change")), lambda x: F.coalesce(x, F.lit(0.0)))
+    features = profiles.withColumn("features", array_to_vector(values))
+    complete = F.col("level_change").isNotNull()
+    n = features.where(complete).count()
     if n < 2:
-        return profiles.select("zone", F.lit(0).alias("cluster"), "level_change", "profile")
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+        return profiles.select("zone", F.when(complete, F.lit(0)).alias("cluster"), "level_change", "profile")
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster").fit(features.where(complete))
     return model.transform(features).select(
-        "zone", F.col("cluster").cast("int").alias("cluster"), "level_change", "profile"
+        "zone", F.when(complete, F.col("cluster").cast("int")).alias("cluster"), "level_change", "profile"
     )
 
 

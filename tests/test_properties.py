@@ -96,9 +96,20 @@ def test_quantiles_within_rank_bound(spark, small_dir):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
+def test_zones_without_traffic_in_a_period_have_no_cluster(spark):
+    days = {"both": ("2019-06-03", "2020-06-01"), "too": ("2019-06-04", "2020-06-02"), "old": ("2019-06-03",), "new": ("2020-06-01",)}
+    rows = [(zone, day, 5, 5) for zone, own in days.items() for day in own]
+    daily = spark.createDataFrame(rows, "zone string, date string, entries long, exits long").withColumn("date", F.to_date("date"))
+    found = {r.zone: r.cluster for r in model_jobs.cluster_profiles(model_jobs.weekly_profiles(daily)).collect()}
+    assert found.keys() == days.keys() and found["old"] is found["new"] is None
+    assert {found["both"], found["too"]} == {0, 1}
+
+
 def test_clusters_and_anomalies_cover_their_inputs(spark, small_dir):
     clusters = model_jobs.zone_flow_clusters(spark, small_dir)
     assert clusters.count() == clusters.select("zone").distinct().count()
-    assert clusters.where(F.col("cluster").isNull()).count() == 0
+    zones = {r.zone for r in inputs.zone_daily(spark, small_dir).select("zone").distinct().collect()}
+    assert {r.zone for r in clusters.collect()} == zones
+    assert clusters.where(F.col("cluster").isNull() != F.exists("profile", lambda x: x.isNull())).count() == 0
     anomalies = model_jobs.device_flow_anomalies(spark, small_dir)
     assert anomalies.count() == inputs.device_daily(spark, small_dir).count()
