@@ -17,6 +17,8 @@ from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,12 +40,14 @@ CONTAINERS = frozenset(
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre hr figcaption caption summary address".split())
 # Containers that never hold main text; a header counts only outside the main part.
 SIDE_TAGS = frozenset("nav footer aside form fieldset menu dialog select button".split())
-# Words in a container's class, id or role that mark it as a side part.
+# A container is a side part if one of its class, id or role names consists of these words alone.
 SIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner sponsor sponsored promo cookie cookies consent notice notices alert popup modal "
     "menu nav navigation navbar breadcrumb breadcrumbs sidebar side footer masthead comment comments respond replies disqus "
     "share sharing social related recommended newsletter subscribe subscription login search pagination pager widget toolbar".split()
 )
+# Elements that are made for main text.
+MAIN_TAGS = frozenset(("article", "main"))
 # Skeletons of one host that a task aligns together.
 BATCH = 200
 
@@ -51,13 +55,21 @@ BATCH = 200
 @lru_cache(1 << 14)
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """A container's name with its class, id and role words, and whether it is a side part."""
-    found = sorted({w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w})
-    return ".".join([tag, *found]), tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(found)
+    names = [[w for w in re.split(r"[^a-z]+", name) if w] for m in _NAMES.findall(attributes) for name in "".join(m).lower().split()]
+    side = tag in SIDE_TAGS or any(name and SIDE_WORDS.issuperset(name) for name in names)
+    return ".".join([tag, *sorted({w for name in names for w in name})]), side and tag not in ("html", "body")
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
-    """Every block of text in page order: (path of containers, in a side part, text, characters inside links)."""
-    path: list[tuple[str, str, bool]] = []
+class Container(NamedTuple):
+    place: int
+    tag: str
+    label: str
+    side: bool
+
+
+def blocks(page: str) -> Iterator[tuple[tuple[Container, ...], str, int]]:
+    """Every block of text in page order: (containers around it, text, characters outside links)."""
+    path: list[Container] = []
     parts: list[str] = []
     linked, link = 0, False
 
@@ -81,16 +93,44 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str, int]]:
             link = not closing
         elif tag in BLOCKS:
             if parts and (done := close()):
-                yield tuple(p[1] for p in path), any(p[2] for p in path), done, linked
+                yield tuple(path), done, max(len(done) - linked, 0)
             linked = 0
             if tag in CONTAINERS:
                 if not closing:
-                    path.append((tag, *_label(tag, attributes)))
-                elif any(p[0] == tag for p in path):
-                    while path.pop()[0] != tag:
+                    path.append(Container(m.start(), tag, *_label(tag, attributes)))
+                elif any(p.tag == tag for p in path):
+                    while path.pop().tag != tag:
                         pass
     if parts and (done := close()):
-        yield tuple(p[1] for p in path), any(p[2] for p in path), done, linked
+        yield tuple(path), done, max(len(done) - linked, 0)
+
+
+class Run(NamedTuple):
+    path: str
+    side: bool
+    text: str
+    weight: int
+
+
+def runs(page: str) -> list[Run]:
+    """The texts of a page, blocks that follow each other in one container as one, with their characters outside links.
+
+    A container that looks like a side part but holds most of the page's text is
+    none, unless an article or main element stands outside the side parts.
+    """
+    found = list(blocks(page))
+    held: Counter[Container] = Counter()
+    for path, _, weight in found:
+        for container in path:
+            held[container] += weight
+    named = any(w and any(c.tag in MAIN_TAGS for c in path) and not any(c.side for c in path) for path, _, w in found)
+    total = sum(w for *_, w in found)
+    sides = {c for c, w in held.items() if c.side and (named or 2 * w <= total)}
+    out = []
+    for path, group in groupby(found, key=lambda block: block[0]):
+        texts, weights = zip(*(block[1:] for block in group))
+        out.append(Run(">".join(c.label for c in path), not sides.isdisjoint(path), "\n".join(texts), sum(weights)))
+    return out
 
 
 def fold(tokens: list[str], longest: int = 4) -> list[str]:
@@ -134,7 +174,7 @@ def main_part(weights: dict[str, float]) -> str:
         for n in range(1, len(steps) + 1):
             inner[">".join(steps[:n])] += weight
     total = sum(weights.values())
-    named = {p: w for p, w in inner.items() if re.split(r"[.]", p.rsplit(">", 1)[-1])[0] in ("article", "main")}
+    named = {p: w for p, w in inner.items() if re.split(r"[.]", p.rsplit(">", 1)[-1])[0] in MAIN_TAGS}
     if named and max(named.values()) >= 0.2 * total:
         return max(named, key=lambda p: (named[p], -len(p), p))
     return max((p for p, w in inner.items() if 3 * w >= 2 * total), key=lambda p: (p.count(">"), p), default="")
@@ -142,11 +182,12 @@ def main_part(weights: dict[str, float]) -> str:
 
 def _skeleton(page: str) -> tuple[str, dict[str, int]]:
     tokens, weights, before = [], Counter(), ()
-    for path, side, text, linked in blocks(page):
+    for run in runs(page):
+        path = tuple(run.path.split(">")) if run.path else ()
         shared = next((i for i, (x, y) in enumerate(zip(before, path)) if x != y), min(len(before), len(path)))
         tokens += [f"/{x}" for x in reversed(before[shared:])] + list(path[shared:]) + ["#"]
-        if not side:
-            weights[">".join(path)] += max(len(text) - linked, 0)
+        if not run.side:
+            weights[run.path] += run.weight
         before = path
     return " ".join(fold(tokens)), weights
 
@@ -197,13 +238,12 @@ def wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
 
 
 def main_text(page: str, main: str) -> str:
-    """Blocks of the main part joined by line breaks; all blocks outside side parts if the page lacks that part."""
-    start = tuple(main.split(">")) if main else ()
-    found = [(path, side, text) for path, side, text, _ in blocks(page)]
-    inside = [text for path, side, text in found if path[: len(start)] == start and not side]
-    if inside:
-        return "\n".join(inside)
-    return "\n".join(text for path, side, text in found if not side and not any(p.split(".")[0] == "header" for p in path))
+    """Texts of the main part joined by line breaks; all texts outside side parts if the page lacks that part."""
+    found = [run for run in runs(page) if not run.side]
+    inside = [run for run in found if not main or f"{run.path}>".startswith(f"{main}>")]
+    if not inside:
+        inside = [run for run in found if not any(p.split(".")[0] == "header" for p in run.path.split(">"))]
+    return "\n".join(run.text for run in inside)
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -251,3 +251,13 @@ def test_main_text_of_pages(spark):
     assert all(found[n] == f"Head {n}\nFirst & {n} text of some length\nSecond line" for n in range(6))
     assert (found[6], found[7], found[8]) == ("Bare text", "", "")
     assert page_text.extract(pages.limit(0)).count() == 0
+
+
+def test_containers_around_the_main_text_are_no_side_parts():
+    text = "<p>Some text that is the point of this page</p>"
+    pages = ["<body class='has-sidebar'>%s</body>", "<body class=sidebar>%s</body>", "<div class='content with-sidebar'>%s</div>",
+             "<article id='job-search-tips'>%s</article>", "<body><h1>Top</h1><form>%s</form></body>", "<div class=widget><article>%s</article></div>"]
+    for page in pages:
+        page = page % (text + "<div class='cookie-banner'>We bake</div>")
+        assert page_text.main_text(page, "").removeprefix("Top\n") == "Some text that is the point of this page"
+    assert page_text.main_text("<article>Brief</article><footer>A footer longer than the article</footer>", "") == "Brief"
