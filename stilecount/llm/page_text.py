@@ -1,22 +1,26 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A page is read as a stream of structure tokens: its containers and ``#`` for
-each block of text. Runs of the same group of tokens fold into one repeated
-group. The distinct streams of a host are aligned one after another: tokens that
-only one side has become optional groups, and texts are slots. The result is a
-union-free regular expression, the host's wrapper. The container that carries
-most text outside links, menus and notices is its main part, and the text of
-every page is what stands in that part's slots.
+A page is read as a stream of tokens, one for each run of text in a container,
+named by the containers around it. Runs of the same group of tokens fold into one
+repeated group. The distinct streams of a host are aligned one after another:
+tokens that only one side has become optional groups, and a token keeps those of
+its texts that both sides share. The result is a union-free regular expression,
+the host's wrapper. Texts that all its pages share are fixed parts of the wrapper,
+all others fill its slots. The container whose slots carry most text outside links
+and side parts is the main part, and the text of every page is what stands in that
+part's slots.
 """
 
 from __future__ import annotations
 
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from itertools import groupby
 from typing import NamedTuple
 
@@ -48,8 +52,10 @@ SIDE_WORDS = frozenset(
 )
 # Elements that are made for main text.
 MAIN_TAGS = frozenset(("article", "main"))
-# Skeletons of one host that a task aligns together.
+# Streams of one host that a task aligns together.
 BATCH = 200
+# A text is fixed when at least this many different pages agree on it; two may just be edits of one another.
+FIXED_PAGES = 3
 
 
 @lru_cache(1 << 14)
@@ -111,6 +117,10 @@ class Run(NamedTuple):
     text: str
     weight: int
 
+    @property
+    def code(self) -> str:
+        return blake2b(self.text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
 
 def runs(page: str) -> list[Run]:
     """The texts of a page, blocks that follow each other in one container as one, with their characters outside links.
@@ -133,30 +143,45 @@ def runs(page: str) -> list[Run]:
     return out
 
 
-def fold(tokens: list[str], longest: int = 4) -> list[str]:
-    """Fold runs of the same group of up to ``longest`` tokens into one group marked ``+``."""
-    out: list[str] = []
+class Token(NamedTuple):
+    """A place for text: its containers, marks for repeated (``+``) and optional (``?``), the pages that
+    have it, the texts all of these share, and whether they have others as well."""
+
+    path: str
+    marks: str
+    pages: int
+    texts: list[str]
+    varied: bool
+
+    @property
+    def fixed(self) -> bool:
+        return self.pages >= FIXED_PAGES and bool(self.texts)
+
+
+def fold(tokens: list[Token], longest: int = 4) -> list[Token]:
+    """Fold runs of the same group of up to ``longest`` tokens of one page into one group marked ``+``."""
+    out: list[Token] = []
     for token in tokens:
         out.append(token)
         for size in range(1, longest + 1):
             tail, before = out[-size:], out[-2 * size : -size]
-            if len(before) == size and [t.rstrip("+") for t in before] == [t.rstrip("+") for t in tail]:
-                out[-2 * size :] = [t.rstrip("+") + "+" for t in tail]
+            if len(before) == size and [t.path for t in before] == [t.path for t in tail]:
+                out[-2 * size :] = [x._replace(marks="+", texts=x.texts + y.texts) for x, y in zip(before, tail, strict=True)]
                 break
     return out
 
 
-def align(wrapper: list[str], tokens: list[str]) -> list[str]:
+def align(wrapper: list[Token], tokens: list[Token]) -> list[Token]:
     """Generalise ``wrapper`` so that it also matches ``tokens``: what only one has becomes optional (``?``)."""
-    a, b = ([t.rstrip("+?") for t in x] for x in (wrapper, tokens))
     out = []
-    for kind, i, j, k, n in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
+    for kind, i, j, k, n in SequenceMatcher(None, [t.path for t in wrapper], [t.path for t in tokens], autojunk=False).get_opcodes():
         if kind == "equal":
             for x, y in zip(wrapper[i:j], tokens[k:n], strict=True):
-                marks = "".join(c for c in "+?" if c in x[len(x.rstrip("+?")) :] + y[len(y.rstrip("+?")) :])
-                out.append(x.rstrip("+?") + marks)
+                both = sorted({*x.texts} & {*y.texts})
+                varied = x.varied or y.varied or {*x.texts} != {*y.texts}
+                out.append(Token(x.path, "".join(c for c in "+?" if c in x.marks + y.marks), x.pages + y.pages, both, varied))
         else:
-            out += [t.rstrip("?") + "?" for t in [*wrapper[i:j], *tokens[k:n]]]
+            out += [t._replace(marks=t.marks.rstrip("?") + "?") for t in [*wrapper[i:j], *tokens[k:n]]]
     return out
 
 
@@ -180,47 +205,50 @@ def main_part(weights: dict[str, float]) -> str:
     return max((p for p, w in inner.items() if 3 * w >= 2 * total), key=lambda p: (p.count(">"), p), default="")
 
 
-def _skeleton(page: str) -> tuple[str, dict[str, int]]:
-    tokens, weights, before = [], Counter(), ()
-    for run in runs(page):
-        path = tuple(run.path.split(">")) if run.path else ()
-        shared = next((i for i, (x, y) in enumerate(zip(before, path)) if x != y), min(len(before), len(path)))
-        tokens += [f"/{x}" for x in reversed(before[shared:])] + list(path[shared:]) + ["#"]
-        if not run.side:
-            weights[run.path] += run.weight
-        before = path
-    return " ".join(fold(tokens)), weights
+def slots(wrapper: list[Token], weights: dict[str, float]) -> tuple[str, list[str]]:
+    """The main part of a finished wrapper and its fixed texts (path and code), from the characters under each path.
+
+    If the fixed texts outweigh the slots, the pages are copies of one another and all their text counts.
+    """
+    filled = {t.path for t in wrapper if t.varied or not t.fixed}
+    varying = {p: w for p, w in weights.items() if w and p in filled}
+    if 2 * sum(varying.values()) < sum(weights.values()):
+        return main_part({p: w for p, w in weights.items() if w}), []
+    return main_part(varying), sorted({f"{t.path}={code}" for t in wrapper if t.fixed for code in t.texts})
 
 
 def wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
-    """(host, wrapper, main) for every host of ``pages``; pages without a host share one wrapper."""
+    """(host, wrapper, main, fixed) for every host of ``pages``; pages without a host share one wrapper."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = Counter()
+            streams, weights = {}, Counter()
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                skeleton, weights = _skeleton(value.as_py() or "")
-                for path, weight in (weights or {"": 0}).items():
-                    rows[name, skeleton, path] += weight
-            keys = list(rows)
+                found = [run for run in runs(value.as_py() or "") if not run.side]
+                tokens = fold([Token(run.path, "", 1, [run.code], False) for run in found])
+                streams[name, json.dumps([t._replace(texts=sorted({*t.texts})) for t in tokens])] = None
+                for run in found:
+                    weights[name, run.path] += run.weight
+            names = [k[0] for k in [*streams, *weights]]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array([k[i] for k in keys], pa.string()) for i in range(3)), pa.array([float(rows[k]) for k in keys], pa.float64())],
+                [pa.array(names, pa.string()), pa.array([k[1] for k in streams] + [None] * len(weights), pa.string()),
+                 pa.array([None] * len(streams) + [k[1] for k in weights], pa.string()), pa.array([0.0] * len(streams) + [float(w) for w in weights.values()])],
                 names=["host", "wrapper", "path", "weight"],
             )
 
     seen = written(
-        pages.select(F.col(host).alias("host"), F.col(page).cast("string")).mapInArrow(read, "host string, wrapper string, path string, weight double")
-        .groupBy("host", "wrapper", "path").agg(F.sum("weight").alias("weight")), "page-skeletons",
+        pages.select(F.col(host).alias("host"), F.col(page).cast("string")).mapInArrow(read, "host string, wrapper string, path string, weight double"),
+        "page-streams",
     )
 
     def join(table: pa.Table) -> pa.Table:
         streams = sorted(set(table["wrapper"].to_pylist()), key=lambda s: (-len(s), s))
-        merged = streams[0].split(" ")
-        for other in streams[1:]:
-            merged = align(merged, other.split(" "))
-        return pa.table({"host": pa.array(table["host"].to_pylist()[:1], pa.string()), "wrapper": [" ".join(merged)]})
+        merged, *others = ([Token(*t) for t in json.loads(s)] for s in streams)
+        for other in others:
+            merged = align(merged, other)
+        return pa.table({"host": pa.array(table["host"].to_pylist()[:1], pa.string()), "wrapper": [json.dumps(merged)]})
 
-    level = seen.select("host", "wrapper").distinct()
+    level = seen.where("wrapper is not null").select("host", "wrapper").distinct()
     while True:
         most = level.groupBy("host").count().agg(F.max("count")).first()[0] or 0
         parts = -(-most // BATCH)
@@ -229,34 +257,39 @@ def wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
         if parts <= 1:
             break
 
-    def choose(table: pa.Table) -> pa.Table:
-        weights = dict(zip(table["path"].to_pylist(), table["weight"].to_pylist(), strict=True))
-        return pa.table({"_host": pa.array(table["host"].to_pylist()[:1], pa.string()), "main": [main_part({p: w for p, w in weights.items() if w})]})
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [slots([Token(*t) for t in json.loads(w)], dict(x or [])) for w, x in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            main, fixed = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), main, fixed], names=["host", "wrapper", "main", "fixed"])
 
-    main = seen.groupBy("host", "path").agg(F.sum("weight").alias("weight")).groupBy("host").applyInArrow(choose, "_host string, main string")
-    return level.join(main, F.col("host").eqNullSafe(F.col("_host"))).select("host", "wrapper", "main")
+    weights = seen.where("path is not null").groupBy("host", "path").agg(F.sum("weight").alias("weight")).groupBy(F.col("host").alias("_host")).agg(
+        F.map_from_entries(F.collect_list(F.struct("path", "weight"))).alias("weights"))
+    joined = level.join(weights, F.col("host").eqNullSafe(F.col("_host")), "left").select("host", "wrapper", "weights")
+    return joined.mapInArrow(choose, "host string, wrapper string, main string, fixed array<string>")
 
 
-def main_text(page: str, main: str) -> str:
-    """Texts of the main part joined by line breaks; all texts outside side parts if the page lacks that part."""
+def main_text(page: str, main: str, fixed: frozenset[str] = frozenset()) -> str:
+    """Texts in the slots of the main part joined by line breaks; all texts outside side parts if the page lacks that part."""
     found = [run for run in runs(page) if not run.side]
     inside = [run for run in found if not main or f"{run.path}>".startswith(f"{main}>")]
     if not inside:
         inside = [run for run in found if not any(p.split(".")[0] == "header" for p in run.path.split(">"))]
-    return "\n".join(run.text for run in inside)
+    return "\n".join(run.text for run in inside if not fixed or f"{run.path}={run.code}" not in fixed)
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """(key, url, text) for every row, with the main text of the whole page; null and empty pages give ''."""
     host = F.lower(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).cast("string").alias("page"), host.alias("host"))
-    found = wrappers(rows, "host", "page").select(F.col("host").alias("_host"), "main")
+    found = wrappers(rows, "host", "page").select(F.col("host").alias("_host"), "main", "fixed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(p.as_py() or "", m or "") for p, m in zip(batch.column(2), batch.column(3).to_pylist(), strict=True)]
+            parts = zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
+            texts = [main_text(p.as_py() or "", m or "", frozenset(f or ())) for p, m, f in parts]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[key, url, "text"])
 
     kinds = [pages.schema[c].dataType.simpleString() for c in (key, url)]
-    joined = rows.join(found, F.col("host").eqNullSafe(F.col("_host")), "left").select("key", "url", "page", "main")
+    joined = rows.join(found, F.col("host").eqNullSafe(F.col("_host")), "left").select("key", "url", "page", "main", "fixed")
     return joined.mapInArrow(run, f"`{key}` {kinds[0]}, `{url}` {kinds[1]}, text string")

@@ -261,3 +261,12 @@ def test_containers_around_the_main_text_are_no_side_parts():
         page = page % (text + "<div class='cookie-banner'>We bake</div>")
         assert page_text.main_text(page, "").removeprefix("Top\n") == "Some text that is the point of this page"
     assert page_text.main_text("<article>Brief</article><footer>A footer longer than the article</footer>", "") == "Brief"
+
+
+def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
+    page = "<body><article><h1>Head {n}</h1><p>{text}</p><div class=offer>Buy two lamps</div><div>Story {n} goes on</div></article></body>"
+    rows = [(n, "http://a.example/%d" % n, page.format(n=n, text=prose(n, 9))) for n in range(5)]
+    copies = [(n, "http://b.example/%d" % n, page.format(n=0, text="Same")) for n in range(5, 9)]
+    found = dict(page_text.extract(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert all(found[n] == f"Head {n}\n{prose(n, 9)}\nStory {n} goes on" for n in range(5))
+    assert all(found[n] == "Head 0\nSame\nBuy two lamps\nStory 0 goes on" for n in range(5, 9))
