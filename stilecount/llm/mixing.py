@@ -5,14 +5,16 @@ times its size takes each document floor(r) times, and once more with
 probability r - floor(r). The cube method turns these probabilities into
 decisions without losing the totals: it moves three undecided documents at a
 time along the direction that changes neither their expected number nor their
-expected words, until one of them is decided. Blocks of documents do this
-independently; what they leave undecided is gathered into new blocks, until a
-few documents of each source remain to be landed.
+expected words, until one of them is decided. Which way is drawn with the odds
+that keep every probability, from a hash of the documents' keys. Blocks of
+documents do this independently; what they leave undecided is gathered into new
+blocks, until a few documents of each source remain to be landed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stilecount.llm.store import written
+from stilecount.llm.text import mix as mix_bits
 
 # Undecided documents that one task handles together.
 BLOCK_ROWS = 500
+# Documents of each source that are decided last, so that its words come near the target.
+LANDED = 10
 
 
 def word_count(text: str = "text") -> Column:
@@ -56,13 +61,16 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
     )
 
 
-def fly(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Move ``chance`` until at most two entries lie strictly between 0 and 1, keeping sum(chance) and sum(chance * size)."""
-    chance = chance.copy()
+def fly(chance: np.ndarray, size: np.ndarray, seed: int, left: int = 2) -> np.ndarray:
+    """Move ``chance`` until at most ``left`` entries lie strictly between 0 and 1, keeping sum(chance) and sum(chance * size).
+
+    Over all seeds, the mean of every entry is its chance.
+    """
+    draw = Random(seed).random
     todo = [i for i in range(len(chance)) if 0 < chance[i] < 1]
     p, s = chance.tolist(), size.tolist()
     active: list[int] = []
-    while len(active) + len(todo) >= 3:
+    while len(active) + len(todo) > max(left, 2):
         while len(active) < 3:
             active.append(todo.pop())
         a, b, c = active
@@ -71,8 +79,7 @@ def fly(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
             step = (1.0, -1.0, 0.0)
         up = min((1 - p[i]) / u if u > 0 else p[i] / -u for i, u in zip(active, step, strict=True) if u)
         down = min(p[i] / u if u > 0 else (1 - p[i]) / -u for i, u in zip(active, step, strict=True) if u)
-        # A martingale would draw the side; the shorter move is as balanced and needs no random numbers.
-        move = up if up <= down else -down
+        move = up if draw() * (up + down) < down else -down
         for i, u in zip(active, step, strict=True):
             p[i] = p[i] + move * u
             if p[i] < 1e-9 or p[i] > 1 - 1e-9:
@@ -105,7 +112,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
     ``rule`` is passed to ``targets``. Rows that agree in key, source and size are
     taken equally often. Null texts have size 0, null sources form one source, and
-    an empty table gives an empty result. No random numbers: reruns agree.
+    an empty table gives an empty result. Draws depend on the keys alone: reruns agree.
     """
     units = written(
         docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"))
@@ -133,16 +140,18 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 def _decide(sized: DataFrame, turn: int) -> DataFrame:
     """One flight over blocks of each source's documents; a source that fits one block also lands."""
     blocks = F.ceil(F.col("count") / BLOCK_ROWS)
-    placed = sized.withColumn("whole", blocks == 1).withColumn("block", F.pmod(F.xxhash64("key", "size", F.lit(turn)), blocks)).drop("count")
-    schema = placed.drop("block", "whole").schema
+    placed = sized.withColumn("whole", blocks == 1).withColumn("draw", F.xxhash64("key", "size", F.lit(turn)))
+    placed = placed.withColumn("block", F.pmod("draw", blocks)).drop("count")
+    schema = placed.drop("block", "whole", "draw").schema
 
     def run(table: pa.Table) -> pa.Table:
         lands = table["whole"][0].as_py()
-        table = table.drop(["block", "whole"])
-        order = np.lexsort([table["key"].to_pandas().astype(str), table["size"].to_numpy()])
-        table = table.take(order)
+        # In the order of their hashes, the documents left for landing are of all sizes.
+        table = table.take(np.argsort(table["draw"].to_numpy(), kind="stable"))
+        seed = int(np.bitwise_xor.reduce(mix_bits(table["draw"].to_numpy().view(np.uint64))))
+        table = table.drop(["block", "whole", "draw"])
         size = table["size"].to_numpy() * table["rows"].to_numpy().astype(float)
-        chance = fly(table["chance"].to_numpy(), size)
+        chance = fly(table["chance"].to_numpy(), size, seed, LANDED)
         if lands:
             chance = land(chance, size)
         return table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chance))

@@ -190,6 +190,14 @@ def test_mix_reaches_its_targets(spark, docs, nothing):
     assert mixing.mixed(docs).columns == docs.columns
 
 
+def test_documents_are_taken_with_their_probability():
+    size = np.array([3.0, 50, 7, 7, 20, 1, 90, 12])
+    chance = np.array([0.2, 0.5, 0.7, 0.4, 0.9, 0.3, 0.6, 0.5])
+    flown = np.array([mixing.fly(chance, size, seed) for seed in range(4000)])
+    assert np.allclose(flown.sum(1), chance.sum()) and np.allclose(flown @ size, chance @ size)
+    assert np.abs(flown.mean(0) - chance).max() < 0.04
+
+
 def test_quality_of_held_out_texts(spark, docs, nothing):
     texts = [(i, prose(i, 80) if i % 2 else " ".join(w + "###" for w in prose(i, 60).split()), i % 2) for i in range(200)]
     rows = quality_classifier.features(spark.createDataFrame(texts, "doc_id long, text string, quality int"))
