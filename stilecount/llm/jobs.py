@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stilecount.llm import bpe, fingerprints, host_rules, mixing, page_text, piece_counts, quality_classifier, repeats, shingle_join, toxicity
+from stilecount.llm import (
+    bpe, fingerprints, host_rules, lexical_search, mixing, page_text, piece_counts, quality_classifier, repeats, sharding, shingle_join, toxicity,
+)
 from stilecount.llm.store import written
 from stilecount.sources.tables import read_table
 
@@ -92,6 +94,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document after a shuffle of all documents into eight written shards."""
+    rows = sharding.shuffled_shards(read_table(spark, data_dir, "documents"), shards=8)
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    return rows.select(
+        "row.doc_id", sharding.text_bytes("row.text").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject, each judged by its own text."""
     poor = _scored(docs, read_table(spark, data_dir, "labels")).where("score < 0.5")

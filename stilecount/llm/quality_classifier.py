@@ -26,7 +26,7 @@ STATISTICS = (
 
 
 def _table(values: bytes) -> np.ndarray:
-    table = np.zeros(256, np.float32)
+    table = np.zeros(256, np.uint8)
     table[list(values)] = 1
     return table
 
@@ -56,10 +56,10 @@ def statistics(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     echo[at] = False
     out[some, 0] = np.log1p(per_word)
     out[some, 1] = np.log(size / per_word)
-    filled = bounds[:-1][some]
     for k, table in enumerate(_CLASSES):
-        # Bytes between the texts with words hold white space only, which matters to line breaks alone.
-        out[some, 2 + k] = np.sqrt(np.add.reduceat(table[data], filled) / size)
+        # Counted from bound to bound, so that no text takes in the bytes of the next.
+        upto = np.append(0, np.cumsum(table[data], dtype=np.int64))
+        out[some, 2 + k] = np.sqrt(np.diff(upto[bounds])[some] / size)
     out[some, 8] = np.sqrt(np.add.reduceat(_MARK[data[end - 1]].astype(float), at) / per_word)
     out[some, 9] = np.sqrt(np.add.reduceat(echo.astype(float), at) / per_word)
     distinct = np.array([len(np.unique(codes[a:b])) for a, b in zip(first[:-1][some], first[1:][some], strict=True)])

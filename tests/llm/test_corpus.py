@@ -209,6 +209,15 @@ def test_quality_of_held_out_texts(spark, docs, nothing):
     assert quality_classifier.fit(quality_classifier.features(nothing).withColumn("quality", F.lit(1)), "quality") is None
 
 
+def test_statistics_of_a_text_are_its_own():
+    texts = [prose(1, 80), "", "\n" * 60, prose(2, 3) + "\n\n", "a" * 5000, " \n", "Ü! 5#\n5# Ü!"]
+    alone = [quality_classifier.statistics(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]))[0] for t in texts]
+    for order in ([0, 1, 2, 3, 4, 5, 6], [6, 2, 0, 2, 5, 3, 1, 4, 4, 2]):
+        data = [texts[i].encode() for i in order]
+        beside = quality_classifier.statistics(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        assert (beside == np.array([alone[i] for i in order])).all()
+
+
 def test_a_poor_text_takes_no_other_row_of_its_key_along(spark, tmp_path):
     """The poor texts are made up."""
     poor = lambda i: " ".join(w + "###" for w in prose(i, 60).split())
