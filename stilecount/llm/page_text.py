@@ -32,7 +32,7 @@ from stilecount.llm.store import written
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)/?>|<[!?][^>]*>|([^<]+|<)",
+    r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -185,11 +185,15 @@ def align(wrapper: list[Token], tokens: list[Token]) -> list[Token]:
     return out
 
 
+def _within(path: str, outer: str) -> bool:
+    return f"{path}>".startswith(f"{outer}>")
+
+
 def main_part(weights: dict[str, float]) -> str:
-    """The container path that holds the main text, from each path's characters outside links and side parts.
+    """The container paths that hold the main text, one a line, from each path's characters outside links and side parts.
 
-    An article or main element wins. Otherwise the innermost container with at
-    least two thirds of all weight does.
+    Article and main elements win, each with its own line unless it lies in another.
+    Otherwise the innermost container with at least two thirds of all weight does.
     """
     if not weights:
         return ""
@@ -201,20 +205,25 @@ def main_part(weights: dict[str, float]) -> str:
     total = sum(weights.values())
     named = {p: w for p, w in inner.items() if re.split(r"[.]", p.rsplit(">", 1)[-1])[0] in MAIN_TAGS}
     if named and max(named.values()) >= 0.2 * total:
-        return max(named, key=lambda p: (named[p], -len(p), p))
+        chosen: list[str] = []
+        for path in sorted(named, key=lambda p: (-named[p], len(p), p)):
+            if named[path] and not any(_within(path, c) or _within(c, path) for c in chosen):
+                chosen.append(path)
+        return "\n".join(chosen)
     return max((p for p, w in inner.items() if 3 * w >= 2 * total), key=lambda p: (p.count(">"), p), default="")
 
 
 def slots(wrapper: list[Token], weights: dict[str, float]) -> tuple[str, list[str]]:
     """The main part of a finished wrapper and its fixed texts (path and code), from the characters under each path.
 
-    If the fixed texts outweigh the slots, the pages are copies of one another and all their text counts.
+    A text that all pages share stays if its container has texts of its own on some page: it is a heading
+    or the like. If the fixed texts outweigh the slots, the pages are copies of one another and all their text counts.
     """
     filled = {t.path for t in wrapper if t.varied or not t.fixed}
     varying = {p: w for p, w in weights.items() if w and p in filled}
     if 2 * sum(varying.values()) < sum(weights.values()):
         return main_part({p: w for p, w in weights.items() if w}), []
-    return main_part(varying), sorted({f"{t.path}={code}" for t in wrapper if t.fixed for code in t.texts})
+    return main_part(varying), sorted({f"{t.path}={code}" for t in wrapper if t.fixed and t.path not in filled for code in t.texts})
 
 
 def wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
@@ -272,7 +281,7 @@ def wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
 def main_text(page: str, main: str, fixed: frozenset[str] = frozenset()) -> str:
     """Texts in the slots of the main part joined by line breaks; all texts outside side parts if the page lacks that part."""
     found = [run for run in runs(page) if not run.side]
-    inside = [run for run in found if not main or f"{run.path}>".startswith(f"{main}>")]
+    inside = [run for run in found if not main or any(_within(run.path, part) for part in main.split("\n"))]
     if not inside:
         inside = [run for run in found if not any(p.split(".")[0] == "header" for p in run.path.split(">"))]
     return "\n".join(run.text for run in inside if not fixed or f"{run.path}={run.code}" not in fixed)
