@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stilecount.llm.store import written
+from stilecount.llm.store import whole_rows, written
 from stilecount.llm.text import mix as mix_bits
 
 # Undecided documents that one task handles together.
@@ -162,8 +162,7 @@ def _decide(sized: DataFrame, turn: int) -> DataFrame:
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **rule) -> DataFrame:
     """The mix itself: each row of ``docs`` repeated as often as ``mix`` takes it, with its own columns."""
     taken = mix(docs, key, text, source, **rule).select(
-        F.col(key).alias("_key"), F.col(source).alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies")
-    ).where("_copies > 0").distinct()
-    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(source).eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
-    rows = docs.withColumn("_words", word_count(text)).join(taken, same)
-    return rows.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+        F.col(key).alias("key"), F.col(source).alias("source"), "size", "copies").where("copies > 0").distinct()
+    rows = whole_rows(docs, own_key=F.col(key), own_source=F.col(source).cast("string"), words=word_count(text))
+    rows = rows.join(taken, F.col("own_key").eqNullSafe(F.col("key")) & F.col("own_source").eqNullSafe(F.col("source")) & (F.col("words") == F.col("size")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -180,7 +180,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "do
                     names=["order", "label", "language", "words"],
                 )
 
-    rows = docs.join(chosen, F.col(key) == F.col("_key")).select(F.col(text).cast("string"), F.xxhash64("_key").alias("order"), "_label")
+    rows = docs.select(F.col(key).alias("own_key"), F.col(text).cast("string").alias("text")).join(chosen, F.col("own_key") == F.col("_key")).select("text", F.xxhash64("_key").alias("order"), "_label")
     sample = rows.mapInArrow(run, "order long, label int, language long, words binary").toPandas().sort_values(["order", "label"])
     sample = sample[sample["words"].map(len) > 0]
     if sample["label"].nunique() < 2 or len(sample) < 8:
