@@ -1,7 +1,8 @@
 """Fingerprints of texts from closed syncmers.
 
-Of all runs of three words, those are anchors whose smallest word hash lies at
-an edge of the run. That depends on the run alone, so an edit elsewhere never
+A text is a row of symbols: its words, and single characters in scripts that put
+no spaces between words. Of all runs of three symbols, those are anchors whose
+smallest symbol hash lies at an edge of the run. That depends on the run alone, so an edit elsewhere never
 moves an anchor. Each anchor is stored with its distance to the next one, which
 makes a match positional without fixing it to a place in the text. The
 fingerprint holds the smallest 64 of these codes; the likeness of two
@@ -11,17 +12,19 @@ Built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stilecount.llm.store import written
-
 CODES = 64
+# Characters that are symbols by themselves: Thai, Lao, Tibetan, Burmese, Khmer, and everything from the CJK radicals on.
+_SINGLE = r"\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{10FFFF}"
+# Longer words are cut, so that one without an end gives more than one symbol.
+SYMBOLS = rf"[{_SINGLE}]|[^\x20\x09-\x0D{_SINGLE}]{{1,16}}"
 
 
 def with_codes(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``, the sorted codes of ``text``: none for null or blank texts, one for a text of one or two words."""
-    words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    """Add ``out``, the sorted codes of ``text``: none for null or blank texts, one for a text of one or two symbols."""
+    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SYMBOLS), F.lit(0))
     hashed = df.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
     placed = hashed.withColumn("_at", F.expr(
         "filter(if(size(_words) > 2, sequence(0, size(_words) - 3), cast(array() as array<int>)),"
@@ -44,56 +47,3 @@ def likeness(a: str, b: str) -> Column:
     both = F.slice(F.sort_array(F.array_union(a, b)), 1, CODES)
     common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(common / F.greatest(F.size(both), F.lit(1)))
-
-
-def successors(rows: DataFrame) -> DataFrame:
-    """Each distinct (key, hash) with the next one in order as (next_key, next_hash); the last is followed by the first.
-
-    Rows are put in ranges; only each range's first row is compared across ranges.
-    """
-    ranged = written(
-        rows.distinct().repartitionByRange("key", "hash").withColumn("part", F.spark_partition_id()), "fingerprint-order"
-    )
-    following = F.lead(F.struct("key", "hash")).over(Window.partitionBy("part").orderBy("key", "hash"))
-    heads = ranged.groupBy("part").agg(F.min_by(F.struct("key", "hash"), F.struct(F.col("key").isNotNull(), "key", "hash")).alias("head"))
-    everything = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = heads.select(
-        "part", F.coalesce(F.lead("head").over(Window.orderBy("part")), F.first("head").over(everything)).alias("after")
-    )
-    linked = ranged.withColumn("next", following).join(after, "part").withColumn("next", F.coalesce("next", "after"))
-    return linked.select("key", "hash", F.col("next.key").alias("next_key"), F.col("next.hash").alias("next_hash"))
-
-
-def compared_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of every text and of an edited copy, with their likeness and that to the next text.
-
-    The edited copy's last quarter is replaced by the start of the next text in key
-    order. Null texts are empty; a null key sorts first; rows that repeat both key
-    and text have the same result.
-    """
-    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
-    order = successors(texts.select("key", "hash"))
-    sized = texts.select("key", "hash", F.length("text").alias("n")).distinct()
-    wanted = written(
-        order.join(sized.withColumnRenamed("key", "_key").withColumnRenamed("hash", "_hash"),
-                   F.col("key").eqNullSafe(F.col("_key")) & (F.col("hash") == F.col("_hash")))
-        .select(F.col("key").alias("to_key"), F.col("hash").alias("to_hash"), "next_key", "next_hash", (F.col("n") / 4).cast("int").alias("take")),
-        "fingerprint-next",
-    )
-    patches = texts.join(wanted, F.col("key").eqNullSafe(F.col("next_key")) & (F.col("hash") == F.col("next_hash"))).groupBy(
-        "to_key", "to_hash", "next_key", "next_hash").agg(F.first(F.expr("substring(text, 1, take)")).alias("patch"))
-    edited = texts.join(patches, F.col("key").eqNullSafe(F.col("to_key")) & (F.col("hash") == F.col("to_hash"))).select(
-        "key", "hash", "next_key", "next_hash", "text", F.length("text").alias("n"),
-        F.concat(F.expr("substring(text, 1, length(text) - cast(length(text) / 4 as int))"), "patch").alias("edited"),
-    )
-    coded = written(
-        with_codes(with_codes(edited, "text", "codes"), "edited", "edited_codes")
-        .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).drop("text", "edited"),
-        "fingerprint-codes",
-    )
-    others = coded.groupBy(F.col("key").alias("_key"), F.col("hash").alias("_hash")).agg(F.first("codes").alias("next_codes"))
-    return coded.join(others, F.col("next_key").eqNullSafe(F.col("_key")) & (F.col("next_hash") == F.col("_hash"))).select(
-        F.col("key").alias(key), F.col("n").cast("long").alias("n_chars"), "edited_sha256",
-        as_text("codes").alias("fingerprint"), as_text("edited_codes").alias("edited_fingerprint"),
-        likeness("codes", "edited_codes").alias("near_edited"), likeness("codes", "next_codes").alias("near_next"),
-    )

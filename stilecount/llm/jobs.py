@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stilecount.llm import (
-    bpe, fingerprints, host_rules, lexical_search, mixing, page_text, piece_counts, quality_classifier, repeats, sharding, shingle_join, toxicity,
+    bpe, host_rules, lexical_search, mixing, page_text, piece_counts, quality_classifier, repeats, sharding, shingle_join, toxicity,
 )
-from stilecount.llm.store import written
+from stilecount.llm.store import whole_rows, written
 from stilecount.sources.tables import read_table
 
 
@@ -42,11 +42,6 @@ def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return fingerprints.compared_with_edits(read_table(spark, data_dir, "documents"))
-
-
 def _text_hash() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
@@ -112,8 +107,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject, each judged by its own text."""
     poor = _scored(docs, read_table(spark, data_dir, "labels")).where("score < 0.5")
-    poor = poor.select(F.col("doc_id").alias("_poor"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("_poor")) & (_text_hash() == F.col("_hash")), "left_anti")
+    rows = whole_rows(docs, key=F.col("doc_id"), own_hash=_text_hash())
+    return rows.join(poor, F.col("key").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left_anti").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

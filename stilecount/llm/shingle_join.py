@@ -4,8 +4,10 @@ Two texts are linked when their sets share at least 80 % of their union. Equal
 sets are joined first and go on as one. Then sets meet that share one of their
 rarest shingles: with n shingles, some shared one must be among the rarest
 n - 0.8 n + 1. Sets that meet form tiles. In a tile, sizes and the bit counts of
-hashed 1024-bit signatures bound each overlap from above, and only pairs that
-could still reach the threshold are settled on the sorted sets themselves.
+hashed 1024-bit signatures bound each overlap from above. Pairs that could still
+reach the threshold are held against longer signatures, four bits for each shingle,
+and only what these leave is settled on the sorted sets themselves, so few sets are
+moved.
 
 The first pass proposes a spanning forest of each tile, so that a large group of
 near copies gives as many pairs as it has members. Once these are settled, a
@@ -14,7 +16,7 @@ second pass proposes every remaining pair between different components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stilecount.llm.components import components
-from stilecount.llm.store import written
+from stilecount.llm.store import whole_rows, written
 from stilecount.llm.text import mix, shingle_sets, shingles, slices
 
 # Least similarity in percent.
@@ -67,13 +69,14 @@ def profiles(docs: DataFrame) -> DataFrame:
     """Per row of (key, text, hash): set id, size, signature, and the keys under which the set meets others."""
     cells = commonness(docs.select("text"))
     usual = max(float(cells.mean()), 1.0)
-    rank = np.floor(np.log2(np.maximum(cells / (2 * usual), 0.5)) + 1).astype(np.uint8)
-    blocks = np.maximum(np.ceil((cells - 4 * usual) / TILE_ROWS), 1).astype(np.int64)
+    # What a cell holds above the usual count and its chance variation belongs to common shingles.
+    blocks = np.maximum(np.ceil((cells - usual - 8 * usual**0.5) / TILE_ROWS), 1).astype(np.int64)
 
     def meeting_keys(codes: np.ndarray, own: np.uint64) -> np.ndarray:
         keep = len(codes) - -(-SIMILARITY * len(codes) // 100) + 1
         cell = (codes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-        picked = np.argsort(rank[cell], kind="stable")[:keep] if rank[cell].any() else np.arange(keep)
+        # By exact counts, the shingles of a passage that some hundred texts share come last, and its texts don't meet by them.
+        picked = np.argsort(cells[cell], kind="stable")[:keep]
         codes, many = codes[picked], blocks[cell[picked]]
         # A rare shingle is its own key in every set. Blocks of a common shingle's sets meet pairwise, each pair in a tile of its own.
         tiles = [codes[many == 1]]
@@ -172,37 +175,61 @@ def _possible_twos(members: DataFrame) -> DataFrame:
     return members.groupBy("tile").agg(F.min(member).alias("x"), F.max(member).alias("y")).select("x", "y").mapInArrow(run, "a long, b long")
 
 
-def _settle(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets reach the threshold, by intersecting the sorted sets."""
+def _marks(codes: np.ndarray) -> bytes:
+    """A signature of at least four bits for each shingle, as bytes; sizes are powers of two, so a longer one folds onto a shorter."""
+    marks = np.zeros(1 << max(6, (4 * len(codes) - 1).bit_length()), np.uint8)
+    marks[(codes & np.uint64(len(marks) - 1)).astype(np.int64)] = 1
+    return np.packbits(marks).tobytes()
+
+
+def _may_link(x: np.ndarray, n: int, y: np.ndarray, m: int) -> bool:
+    """Whether sets of ``n`` and ``m`` shingles with these signatures could reach the threshold."""
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(v.reshape(-1, size)) for v in (x, y))
+    return bool(_possible(n, x, np.array([m]), y[None])[0])
+
+
+def _links(x: np.ndarray, n: int, y: np.ndarray, m: int) -> bool:
+    """Whether two sorted sets reach the threshold."""
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= SIMILARITY * (n + m - common)
+
+
+def _judged(pairs: DataFrame, sets: DataFrame, column: str, judge: Callable[[np.ndarray, int, np.ndarray, int], bool]) -> DataFrame:
+    """The pairs (a, b) that ``judge`` accepts by a column of both sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
+            for x, n, y, m in zip(*batch.columns[2:], strict=True):
+                keep.append(judge(np.frombuffer(x.as_buffer(), np.uint64), n.as_py(), np.frombuffer(y.as_buffer(), np.uint64), m.as_py()))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("id").alias("a"), F.col("codes").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("codes").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    left = sets.select(F.col("id").alias("a"), F.col(column).alias("x"), F.col("n").alias("n"))
+    right = sets.select(F.col("id").alias("b"), F.col(column).alias("y"), F.col("n").alias("m"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "n", "y", "m").mapInArrow(run, "a long, b long")
+
+
+def _settle(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets reach the threshold: by their long signatures first, then by intersecting the sorted sets."""
+    return _judged(written(_judged(pairs, sets, "marks", _may_link), "shingle-pairs"), sets, "codes", _links)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(id, codes): the sorted shingle hashes of the texts named by ``wanted`` (id, key, hash)."""
+    """(id, n, marks, codes): the sorted shingle hashes of the texts named by ``wanted`` (id, key, hash), their number and signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in slices(batch.column(1)):
-                codes = [x.tobytes() for x in shingle_sets(data, bounds)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(codes)), pa.array(codes, pa.binary())], names=["id", "codes"])
+                codes = shingle_sets(data, bounds)
+                columns = [pa.array([len(x) for x in codes], pa.int64()), *(pa.array([f(x) for x in codes], pa.binary()) for f in (_marks, np.ndarray.tobytes))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(codes)), *columns], names=["id", "n", "marks", "codes"])
 
     # One number stands for key and text, so that rows repeating both can be dropped where the join has put them.
     place = F.xxhash64("key", "hash")
     named = wanted.select("id", place.alias("place"))
     texts = docs.select("text", place.alias("place")).join(named, "place").dropDuplicates(["place"])
-    return texts.select("id", "text").mapInArrow(run, "id long, codes binary")
+    return texts.select("id", "text").mapInArrow(run, "id long, n long, marks binary, codes binary")
 
 
 def linked(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -257,9 +284,9 @@ def linked(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each component, that of its smallest key, with all columns; rows without words all stay."""
     kept = linked(docs, key, text).where(F.col(key).eqNullSafe(F.col("component_id")) & (F.col("hash") == F.col("first_hash")))
-    kept = kept.groupBy(F.col(key).alias("_key"), F.col("hash").alias("_hash")).agg(F.max("n_shingles").alias("_n"))
-    rows = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))))
-    rows = rows.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")))
+    kept = kept.groupBy(F.col(key).alias("key"), "hash").agg(F.max("n_shingles").alias("n"))
+    rows = whole_rows(docs, own_key=F.col(key), own_hash=F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))))
+    rows = rows.join(kept, F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_hash") == F.col("hash")))
     # Rows that repeat both key and text are told apart by their place alone; one stays.
-    again = Window.partitionBy("_key", "_hash").orderBy(F.lit(0))
-    return rows.withColumn("_place", F.row_number().over(again)).where("_n = 0 or _place = 1").select(*docs.columns)
+    again = Window.partitionBy("key", "hash").orderBy(F.lit(0))
+    return rows.withColumn("place", F.row_number().over(again)).where("n = 0 or place = 1").select("row.*")

@@ -5,11 +5,15 @@ import hashlib
 import os
 import random
 import re
+import struct
+import time
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from stilecount.llm import (
@@ -164,18 +168,32 @@ def test_a_failing_host_takes_its_documents_along(spark):
     assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(40))
 
 
-def test_edited_texts_and_likeness(docs, rows, nothing):
-    distinct = sorted({(r[0] is not None, r[0] or 0, r[1] or "") for r in rows})
-    expected = set()
-    for (known, key, text), (_, _, after) in zip(distinct, distinct[1:] + distinct[:1]):
-        quarter = len(text) // 4
-        expected.add((key if known else None, hashlib.sha256((text[: len(text) - quarter] + after[:quarter]).encode()).hexdigest()))
-    found = fingerprints.compared_with_edits(docs).collect()
-    assert {(r["doc_id"], r["edited_sha256"]) for r in found} == expected and len(found) == len(rows)
-    by_key = {r["doc_id"]: r for r in found}
-    assert by_key[0]["fingerprint"] == by_key[1]["fingerprint"] and by_key[0]["near_next"] == 1
-    assert by_key[11]["near_edited"] > 0.4 > 0.1 > by_key[11]["near_next"]
-    assert fingerprints.compared_with_edits(nothing).count() == 0
+def codes_of(text):
+    """The fingerprint's codes by their definition. A hash of several values takes each result as the next one's seed."""
+    chain = lambda values, seed=42: reduce(lambda h, v: xxhash.xxh64_intdigest(v, h), values, seed)
+    single = "\u0e00-\u109f\u1780-\u17ff\u2e80-\U0010ffff"
+    symbols = [x.encode() for x in re.findall(rf"[{single}]|[^\x20\x09-\x0D{single}]{{1,16}}", text or "")]
+    signed = [chain([x]) - (chain([x]) >> 63 << 64) for x in symbols]
+    at = [i for i in range(len(symbols) - 2) if min(signed[i], signed[i + 2]) <= signed[i + 1]]
+    if not at:
+        return {chain([struct.pack("<q", x) for x in signed]) & 0xFFFFFFFF} if symbols else set()
+    gaps = [struct.pack("<i", b - a) for a, b in zip(at, at[1:])] + [None]
+    runs = [[struct.pack("<q", x) for x in signed[i : i + 3]] + ([gap] if gap else []) for i, gap in zip(at, gaps)]
+    return {chain(run) & 0xFFFFFFFF for run in runs}
+
+
+def test_fingerprints_hold_the_smallest_codes(spark, docs, rows):
+    han = "".join(chr(0x4E00 + random.Random(i).randrange(3000)) for i in range(4000))
+    texts = [r[1] for r in rows] + [han, han[:3000] + han[:1000][::-1], prose(11, 300), prose(11, 300)[:4000] + prose(12, 90)]
+    frame = spark.createDataFrame([(i, t, texts[i - 1]) for i, t in enumerate(texts)], "doc_id long, text string, other string")
+    coded = fingerprints.with_codes(fingerprints.with_codes(frame, "text", "codes"), "other", "other_codes")
+    found = {r["doc_id"]: r for r in coded.withColumn("near", fingerprints.likeness("codes", "other_codes")).withColumn("print", fingerprints.as_text("codes")).collect()}
+    for i, text in enumerate(texts):
+        own, other = sorted(codes_of(text))[:64], sorted(codes_of(texts[i - 1]))[:64]
+        both = sorted({*own, *other})[:64]
+        assert found[i]["codes"] == own and found[i]["print"] == "".join("%08x" % x for x in own)
+        assert abs(found[i]["near"] - (len({*both} & {*own} & {*other}) / len(both) if both else 1)) < 1e-12
+    assert 0.4 < found[len(rows) + 1]["near"] < 0.9 and found[len(rows) + 3]["near"] > 0.5
 
 
 def test_mix_reaches_its_targets(spark, docs, nothing):
@@ -198,6 +216,18 @@ def test_documents_are_taken_with_their_probability():
     assert np.abs(flown.mean(0) - chance).max() < 0.04
 
 
+def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
+    names = ["row", "key", "own_key", "_key", "_hash", "hash", "own_hash", "text_hash", "_n", "n", "_words", "words", "size", "copies", "place", "score", "features"]
+    texts = [(i, prose(i, 80), "a", *([f"v{i}"] * len(names))) for i in range(30)]
+    docs = spark.createDataFrame(texts, ["doc_id", "text", "source", *names])
+    # The labels and the poor text are made up.
+    spark.createDataFrame([(i, i % 2, i % 2) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (jobs.keep_good, jobs.keep_one_of_each, jobs.cut_repeats, jobs.keep_mix):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(texts)
+    toxicity.fit(docs, spark.read.parquet(str(tmp_path / "labels.parquet")))
+
+
 def test_quality_of_held_out_texts(spark, docs, nothing):
     texts = [(i, prose(i, 80) if i % 2 else " ".join(w + "###" for w in prose(i, 60).split()), i % 2) for i in range(200)]
     rows = quality_classifier.features(spark.createDataFrame(texts, "doc_id long, text string, quality int"))
@@ -287,3 +317,19 @@ def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
     found = dict(page_text.extract(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).select("page_id", "text").collect())
     assert all(found[n] == f"Head {n}\n{prose(n, 9)}\nStory {n} goes on" for n in range(5))
     assert all(found[n] == "Head 0\nSame\nBuy two lamps\nStory 0 goes on" for n in range(5, 9))
+
+
+def test_headings_and_all_articles_of_a_page_stay(spark):
+    recipe = "<body><nav>Menu</nav><article><h1>{n}</h1><p>{text}</p><ul><li>Egg {n}</ul><h2>Method</h2><ol><li>Boil {n}</ol></article></body>"
+    twofold = "<body><article class=lead><p>Lead {n}</p></article><article class=story><p>{text}</p></article><footer>End</footer></body>"
+    rows = [(n, f"http://{host}.example/{n}", page.format(n=n, text=prose(n, 9))) for host, page in (("a", recipe), ("b", twofold)) for n in range(8)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for n, url, text in found:
+        assert text == (f"{n}\n{prose(n, 9)}\nEgg {n}\nMethod\nBoil {n}" if "//a." in url else f"Lead {n}\n{prose(n, 9)}")
+
+
+@pytest.mark.parametrize("part", ["<!", "<a", "<a \"", "<a\"<a\"a", "<!--", "<?", "<script", "&", "<p '"])
+def test_long_broken_markup_takes_linear_time(part):
+    start = time.monotonic()
+    page_text.main_text(part * (1_000_000 // len(part)), "")
+    assert time.monotonic() - start < 20
