@@ -97,7 +97,8 @@ def daily_flow_detail(
     are ``last(valid, ignorenulls)`` over the device's rows so far.
 
     Extra columns: ``gap`` (days to the next anchor), ``entries_ok`` and
-    ``exits_ok`` (the delta was used as is), ``reversed``.
+    ``exits_ok`` (the delta was used as is), ``reversed``, ``moved_entries`` and
+    ``moved_exits`` (next anchor minus this one, as the registers say).
 
     ``starts`` resumes devices part-way through their history, for
     incremental maintenance: (unit, scp, station, linename, start_date,
@@ -168,6 +169,8 @@ def daily_flow_detail(
         F.col("_valid_entries").isNotNull().alias("entries_ok"),
         F.col("_valid_exits").isNotNull().alias("exits_ok"),
         "reversed",
+        (F.col("_next_entries") - F.col("entries")).alias("moved_entries"),
+        (F.col("_next_exits") - F.col("exits")).alias("moved_exits"),
     )
 
 

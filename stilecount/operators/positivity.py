@@ -110,3 +110,22 @@ def zone_flow_vs_cases(zone_daily_rows: DataFrame, clean_rows: DataFrame) -> Dat
     )
     flow = zone_daily_rows.select("zone", "date", (F.col("entries") + F.col("exits")).alias("flow"))
     return flow.join(tests, ["zone", "date"], "inner").select("zone", "date", "flow", "positive", "total")
+
+
+def new_cases(snapshots: DataFrame) -> DataFrame:
+    """Per zone and day, the new positives and tests behind the published running totals.
+
+    Of several versions published on one day the latest instant counts. Differences are
+    taken to the zone's previous published day, ``days`` earlier; a negative one shows a
+    revision. The rate is NULL without new tests.
+    """
+    at = F.try_to_timestamp(F.col("snapshot_ts"), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    rows = clean_tests(snapshots, keep=["snapshot_ts"]).where("date is not null")
+    latest = rows.groupBy("zone", "date").agg(F.max_by(F.struct("positive", "total"), F.struct(at.alias("at"), "snapshot_ts")).alias("last"))
+    order = Window.partitionBy("zone").orderBy("date")
+    since = latest.select("zone", "date", "last.*").withColumns({
+        "new_positive": F.col("positive") - F.lag("positive").over(order), "new_total": F.col("total") - F.lag("total").over(order),
+        "days": F.datediff("date", F.lag("date").over(order)),
+    })
+    rate = F.when(F.col("new_total") > 0, scaled_to_double(round_ratio(F.col("new_positive") * 100, F.col("new_total"), 2)))
+    return since.withColumn("rate", rate)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stilecount.plans import inputs
+from stilecount.plans.output import kept
 
 # Relative rank error of the quantile sketch is at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
@@ -50,16 +51,19 @@ def zone_flow_quantiles(zone_daily_rows: DataFrame, accuracy: int = QUANTILE_ACC
     )
 
 
-def approx_station_daily_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def approx_station_daily_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct reporting devices per station and day."""
     return station_daily_devices(inputs.clean(spark, data_dir))
 
 
-def approx_top_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def approx_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest stations by total traffic over the whole span."""
     return top_stations(inputs.station_daily(spark, data_dir))
 
 
-def approx_zone_flow_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def approx_zone_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of each zone's daily traffic."""
     return zone_flow_quantiles(inputs.zone_daily(spark, data_dir))

@@ -5,7 +5,7 @@ Each job is a function (spark, data_dir, out_dir=None) -> DataFrame.
 
 from __future__ import annotations
 
-from stilecount.plans import approx_jobs, flow_jobs, model_jobs, relation_jobs, report_jobs, positivity_jobs
+from stilecount.plans import approx_jobs, flow_jobs, model_jobs, relation_jobs, report_jobs, positivity_jobs, study_jobs
 
 JOBS = {
     "load_readings": flow_jobs.load_readings,
@@ -68,4 +68,12 @@ JOBS = {
     "approx_zone_flow_quantiles": approx_jobs.approx_zone_flow_quantiles,
     "zone_flow_clusters": model_jobs.zone_flow_clusters,
     "device_flow_anomalies": model_jobs.device_flow_anomalies,
+    "published_rate_list": study_jobs.published_rate_list,
+    "readings_quality_gate": study_jobs.readings_quality_gate,
+    "zone_new_cases": study_jobs.zone_new_cases,
+    "station_hour_band_flow": study_jobs.station_hour_band_flow,
+    "device_silence_report": study_jobs.device_silence_report,
+    "zone_weekday_recovery": study_jobs.zone_weekday_recovery,
+    "traffic_case_lag": study_jobs.traffic_case_lag,
+    "income_band_weekly_traffic": study_jobs.income_band_weekly_traffic,
 }

@@ -1,8 +1,8 @@
 """Jobs from raw weekly readings to repaired traffic tables and trends.
 
 Each job takes the folder of raw tables and returns its result as a lazy
-DataFrame. Given ``out_dir`` it also writes its table there (ordered where a
-published table is ordered) and returns the written table.
+DataFrame. Tables that others read are always written (ordered where the published
+table is) and returned as written; other results are written given ``out_dir``.
 """
 
 from __future__ import annotations
@@ -14,43 +14,40 @@ from pyspark.sql import types as T
 from stilecount.functions.columns import comma_line, year_month
 from stilecount.operators import cleaning, counters, quality, trends, zones
 from stilecount.plans import inputs
+from stilecount.plans.output import kept, published
 from stilecount.sources.sinks import write_and_read, write_lines, write_table
 from stilecount.workspace import run_dir
 
 
-def _maybe_write(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str, order_by=()) -> DataFrame:
-    if out_dir is None:
-        return df
-    return write_and_read(spark, df, f"{out_dir}/{name}", order_by)
-
-
 def load_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Concatenated weekly readings with every field stripped; every line kept."""
-    return _maybe_write(spark, inputs.loaded(spark, data_dir), out_dir, "loaded_readings")
+    """Concatenated weekly readings with every field stripped; every line kept.
+
+    The line counts before and after are written beside the table.
+    """
+    out_dir = out_dir or run_dir(spark, "load_readings")
+    written = published(spark, inputs.loaded(spark, data_dir), out_dir, "loaded_readings")
+    write_table(quality.row_reconcile(inputs.raw_readings(spark, data_dir), written), f"{out_dir}/reconcile")
+    return written
 
 
 def readings_row_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the loaded readings, then compare input lines with written rows."""
     out_dir = out_dir or run_dir(spark, "readings_row_reconcile")
-    written = load_readings(spark, data_dir, out_dir)
+    written = published(spark, inputs.loaded(spark, data_dir), out_dir, "loaded_readings")
     return quality.row_reconcile(inputs.raw_readings(spark, data_dir), written)
 
 
 def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed clean readings; with ``out_dir`` the colliding rows are written beside them."""
-    if out_dir is not None:
-        plain = cleaning.drop_header_rows(inputs.loaded(spark, data_dir))
-        write_table(cleaning.collision_rows(plain), f"{out_dir}/collisions")
-    return _maybe_write(spark, inputs.clean(spark, data_dir), out_dir, "clean_readings")
+    """Typed clean readings; the colliding rows are written beside them."""
+    out_dir = out_dir or run_dir(spark, "clean_readings")
+    write_table(cleaning.collision_rows(cleaning.drop_header_rows(inputs.loaded(spark, data_dir))), f"{out_dir}/collisions")
+    return published(spark, inputs.clean(spark, data_dir), out_dir, "clean_readings")
 
 
 def sort_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean readings without the description in total device/date/time order."""
     ordered = cleaning.sort_readings(inputs.clean(spark, data_dir))
-    if out_dir is None:
-        return ordered
-    ordered.write.mode("overwrite").parquet(f"{out_dir}/sorted_readings")
-    return spark.read.schema(ordered.schema).parquet(f"{out_dir}/sorted_readings")
+    return published(spark, ordered, out_dir, "sorted_readings")
 
 
 def export_formatted_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +59,7 @@ def export_formatted_readings(spark: SparkSession, data_dir: str, out_dir: str |
             "time", "desc", "entries", "exits",
         ).alias("line")
     )
-    if out_dir is None:
-        return lines
+    out_dir = out_dir or run_dir(spark, "export_formatted_readings")
     write_lines(lines, f"{out_dir}/formatted_readings")
     return spark.read.text(f"{out_dir}/formatted_readings").select(F.col("value").alias("line"))
 
@@ -85,23 +81,24 @@ def readings_partitioned_export(spark: SparkSession, data_dir: str, out_dir: str
 
 def device_daily_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repaired daily entries and exits per device and day."""
-    return _maybe_write(spark, inputs.device_daily(spark, data_dir), out_dir, "device_daily")
+    return published(spark, inputs.device_daily(spark, data_dir), out_dir, "device_daily")
 
 
-def device_repair_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def device_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: emitted days, gap days, carried entries and exits, reversed flag."""
     summary = counters.repair_summary(inputs.device_daily_detail(spark, data_dir))
-    return _maybe_write(spark, summary, out_dir, "device_repair_summary")
+    return summary
 
 
 def station_daily_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repaired flows summed per station name and day."""
-    return _maybe_write(spark, inputs.station_daily(spark, data_dir), out_dir, "station_daily", ["station", "date"])
+    return published(spark, inputs.station_daily(spark, data_dir), out_dir, "station_daily", ["station", "date"])
 
 
 def zone_daily_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Station flows rolled up to the city's zones and days."""
-    return _maybe_write(spark, inputs.zone_daily(spark, data_dir), out_dir, "zone_daily", ["zone", "date"])
+    return published(spark, inputs.zone_daily(spark, data_dir), out_dir, "zone_daily", ["zone", "date"])
 
 
 def readings_to_zone_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,9 +109,7 @@ def readings_to_zone_daily(spark: SparkSession, data_dir: str, out_dir: str | No
     reconciled against the input and stored beside the tables.
     """
     out_dir = out_dir or run_dir(spark, "readings_to_zone_daily")
-    raw = inputs.raw_readings(spark, data_dir)
     loaded = load_readings(spark, data_dir, out_dir)
-    write_table(quality.row_reconcile(raw, loaded), f"{out_dir}/reconcile")
     plain = cleaning.drop_header_rows(loaded)
     write_table(cleaning.collision_rows(plain), f"{out_dir}/collisions")
     clean = write_and_read(spark, cleaning.type_readings(cleaning.resolve_collisions(plain)), f"{out_dir}/clean_readings")
@@ -128,18 +123,21 @@ def readings_to_zone_daily(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_and_read(spark, zone, f"{out_dir}/zone_daily", ["zone", "date"])
 
 
-def borough_daily_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def borough_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone flows summed per borough and day."""
     borough = zones.borough_daily(inputs.zone_daily(spark, data_dir), inputs.city_zones(spark, data_dir))
-    return _maybe_write(spark, borough, out_dir, "borough_daily", ["borough", "date"])
+    return borough
 
 
-def city_daily_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def city_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-wide entries, exits and flow per day."""
-    return _maybe_write(spark, trends.city_daily(inputs.zone_daily(spark, data_dir)), out_dir, "city_daily", ["date"])
+    return trends.city_daily(inputs.zone_daily(spark, data_dir))
 
 
-def audit_zone_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 1_000_000_000) -> DataFrame:
+@kept
+def audit_zone_daily(spark: SparkSession, data_dir: str, limit: int = 1_000_000_000) -> DataFrame:
     """Zone days whose daily entries exceed ``limit`` (exits are not tested)."""
     return inputs.zone_daily(spark, data_dir).where(F.col("entries") > limit)
 
@@ -148,10 +146,11 @@ def flow_daily_change(spark: SparkSession, data_dir: str, out_dir: str | None =
     """City-wide change of total traffic from the previous calendar day, since 2020-01-31."""
     totals = trends.total_flow(inputs.zone_daily(spark, data_dir), [])
     change = trends.day_over_day(totals, "flow", since=trends.CHANGE_SINCE)
-    return _maybe_write(spark, change, out_dir, "daily_change", ["date"])
+    return published(spark, change, out_dir, "daily_change", ["date"])
 
 
-def zone_daily_change(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def zone_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, change of total traffic from the previous calendar day, since 2020-01-31."""
     totals = trends.total_flow(inputs.zone_daily(spark, data_dir), ["zone"])
     return trends.day_over_day(totals, "flow", keys=["zone"], since=trends.CHANGE_SINCE)
@@ -160,29 +159,34 @@ def zone_daily_change(spark: SparkSession, data_dir: str, out_dir: str | None =
 def zone_monthly_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean daily traffic per zone and month over the days present, half up to cents."""
     monthly = trends.monthly_mean(inputs.zone_daily(spark, data_dir), "zone")
-    return _maybe_write(spark, monthly, out_dir, "monthly_mean", ["zone", "year_month"])
+    return published(spark, monthly, out_dir, "monthly_mean", ["zone", "year_month"])
 
 
-def zone_period_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def zone_period_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and year, the sum of the rounded March and April means."""
     cents = inputs.zone_period_cents(spark, data_dir)
     total = cents.select("zone", "year", (F.col("total_cents") / 100.0).alias("total"))
-    return _maybe_write(spark, total, out_dir, "period_total", ["zone", "year"])
+    return total
 
 
 def zone_decrease_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per zone, the fraction by which March-April traffic fell from 2019 to 2020."""
-    if out_dir is not None:
-        zone_period_total(spark, data_dir, out_dir)
-    return _maybe_write(spark, inputs.zone_decrease(spark, data_dir), out_dir, "decrease_rate", ["zone"])
+    out_dir = out_dir or run_dir(spark, "zone_decrease_rate")
+    totals = published(spark, zone_period_total(spark, data_dir), out_dir, "period_total", ["zone", "year"])
+    # The totals are whole cents, so they are read back without loss.
+    cents = totals.select("zone", "year", F.round(F.col("total") * 100).cast("bigint").alias("total_cents"))
+    return published(spark, trends.decrease_rate(cents, "zone"), out_dir, "decrease_rate", ["zone"])
 
 
-def station_decrease_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def station_decrease_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone decrease-rate rules applied per station name."""
-    return _maybe_write(spark, inputs.station_decrease(spark, data_dir), out_dir, "station_decrease_rate", ["station"])
+    return inputs.station_decrease(spark, data_dir)
 
 
-def top_station_falls(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+@kept
+def top_station_falls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` stations with the largest decrease rate, ties by name."""
     rates = inputs.station_decrease(spark, data_dir).where(F.col("rate").isNotNull())
     top = rates.orderBy(F.col("rate").desc(), F.col("station").asc()).limit(k)
@@ -190,13 +194,15 @@ def top_station_falls(spark: SparkSession, data_dir: str, out_dir: str | None =
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "station", "rate")
 
 
-def zone_month_yoy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def zone_month_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and calendar month, the relative change of mean daily traffic from 2019 to 2020."""
     monthly = trends.monthly_mean(inputs.zone_daily(spark, data_dir), "zone")
     return trends.month_over_year(monthly, "zone")
 
 
-def unmapped_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def unmapped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations with readings that the zone lookup cannot place, with their traffic."""
     return zones.unmapped_stations(
         inputs.station_daily(spark, data_dir), inputs.station_zones(spark, data_dir), inputs.city_zones(spark, data_dir)

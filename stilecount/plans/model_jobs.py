@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stilecount.operators.cleaning import DEVICE_KEY
 from stilecount.plans import inputs
+from stilecount.plans.output import kept
 
 # Traffic before the fall: the year up to the end of February 2020.
 BEFORE = ("2019-03-01", "2020-02-29")
@@ -57,7 +58,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     )
 
 
-def zone_flow_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def zone_flow_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zones by the shape of their weekly traffic before and after the fall."""
     return cluster_profiles(weekly_profiles(inputs.zone_daily(spark, data_dir)))
 
@@ -100,6 +102,7 @@ def flow_anomalies(device_daily_rows: DataFrame, history: int = 8, min_history:
     )
 
 
-def device_flow_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def device_flow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-days whose repaired flow departs from the device's usual weekday traffic."""
     return flow_anomalies(inputs.device_daily(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stilecount.operators import positivity, relation, trends, zones
 from stilecount.plans import inputs
 from stilecount.plans.flow_jobs import readings_to_zone_daily
+from stilecount.plans.output import kept, published
 from stilecount.sources import tables
 from stilecount.sources.sinks import write_and_read, write_table
 from stilecount.workspace import run_dir
@@ -15,27 +16,30 @@ from stilecount.workspace import run_dir
 def clean_income(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Income rows of the city's zones, ZIPs as padded text."""
     income = inputs.city_income(spark, data_dir)
-    return income if out_dir is None else write_and_read(spark, income, f"{out_dir}/city_income")
+    return published(spark, income, out_dir, "city_income")
 
 
 def zone_relation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per zone: summed positives, average income and traffic decrease rate."""
     rel = inputs.zone_relation(spark, data_dir)
-    return rel if out_dir is None else write_and_read(spark, rel, f"{out_dir}/relation")
+    return published(spark, rel, out_dir, "relation")
 
 
-def zone_relation_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def zone_relation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone relation with positives from each zone's latest version."""
     latest = positivity.latest_positive(inputs.snapshots(spark, data_dir))
     return relation.zone_relation(latest, inputs.city_income(spark, data_dir), inputs.zone_decrease(spark, data_dir))
 
 
-def zone_relation_correlation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def zone_relation_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation across zones of decrease rate with income and with positives."""
     return relation.relation_correlation(inputs.zone_relation(spark, data_dir))
 
 
-def relation_linear_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def relation_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of zone decrease rate on average income and positive total."""
     return relation.relation_linear_fit(inputs.zone_relation(spark, data_dir))
 
@@ -43,10 +47,11 @@ def relation_linear_fit(spark: SparkSession, data_dir: str, out_dir: str | None
 def station_zones_from_geocodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Station-to-zone lookup built from stored geocoder responses."""
     lookup = zones.zones_from_geocodes(tables.read_table(spark, data_dir, tables.GEOCODE_RESPONSES))
-    return lookup if out_dir is None else write_and_read(spark, lookup, f"{out_dir}/geocoded_station_zones")
+    return published(spark, lookup, out_dir, "geocoded_station_zones")
 
 
-def geocode_lookup_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def geocode_lookup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations where the curated lookup and the geocoder-derived lookup disagree."""
     geocoded = zones.zones_from_geocodes(tables.read_table(spark, data_dir, tables.GEOCODE_RESPONSES))
     return zones.lookup_diff(inputs.station_zones(spark, data_dir), geocoded)

@@ -12,47 +12,56 @@ from pyspark.sql import functions as F
 
 from stilecount.operators import cleaning, quality, zones
 from stilecount.plans import inputs
+from stilecount.plans.output import kept
 from stilecount.sources.readings import without_headers
 from stilecount.sources.sinks import write_report, write_table
 
 
-def reading_key_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def reading_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading keys (unit, station, scp, date, time) with two or more rows, and their row counts."""
     plain = cleaning.drop_header_rows(inputs.loaded(spark, data_dir))
     return cleaning.key_collisions(plain)
 
 
-def reading_collision_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def reading_collision_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading whose key collides, repeats kept, for review before audits are removed."""
     return cleaning.collision_rows(cleaning.drop_header_rows(inputs.loaded(spark, data_dir)))
 
 
-def station_reading_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def station_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading rows per exact station name (NULL is a name)."""
     return quality.value_counts(without_headers(inputs.loaded(spark, data_dir)), "station")
 
 
-def reading_domain_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def reading_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values and row counts of the date, time, description, division and station fields."""
     return quality.domain_values(without_headers(inputs.loaded(spark, data_dir)))
 
 
-def counter_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def counter_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten smallest and largest register values of entries and of exits."""
     return quality.counter_extremes(without_headers(inputs.loaded(spark, data_dir)))
 
 
-def late_reading_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weekly file, how many readings belong to an earlier week and the largest lag."""
     return quality.late_readings(without_headers(inputs.loaded(spark, data_dir)))
 
 
-def stale_reversed_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def stale_reversed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reversed-device list entries that match no device of the readings."""
     return quality.stale_reversed(inputs.reversed_devices(spark, data_dir), inputs.clean(spark, data_dir))
 
 
-def geocode_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def geocode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One geocoder address per distinct station name of the clean readings."""
     return zones.geocode_requests(inputs.clean(spark, data_dir))
 
@@ -111,32 +120,38 @@ def profile_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _union(parts)
 
 
-def test_positive_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def test_positive_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten raw test rows with the smallest and the ten with the largest positive counts."""
     return quality.positive_extremes(inputs.snapshots(spark, data_dir))
 
 
-def rate_over_limit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def rate_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw test rows whose published percent positive exceeds 100."""
     return quality.rate_over_limit(inputs.snapshots(spark, data_dir))
 
 
-def positive_over_total(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def positive_over_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw test rows with more positive tests than tests."""
     return quality.positive_over_total(inputs.snapshots(spark, data_dir))
 
 
-def rate_text_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def rate_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct published rate text, whether it is numeric, and how often it occurs."""
     return quality.rate_text_audit(inputs.snapshots(spark, data_dir))
 
 
-def snapshot_row_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def snapshot_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone rows in each published version."""
     return quality.snapshot_row_counts(inputs.snapshots(spark, data_dir))
 
 
-def zone_row_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@kept
+def zone_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions each zone value appears in (placeholders included)."""
     return quality.value_counts(inputs.snapshots(spark, data_dir), "modzcta")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stilecount.functions.columns import strip
+from stilecount.sources.sinks import PLAIN_CSV
 
 # The eleven fields of a weekly reading line, in file order.
 READING_FIELDS = [
@@ -46,6 +47,22 @@ def read_weekly_files(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.col("_metadata.file_name").alias("source_file"), *READING_FIELDS)
 
 
+def read_weekly_text(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly files as ``read_weekly_files``, with quoted fields that may hold commas, quotes and line breaks.
+
+    Each file is read by one task, since only a whole file shows where a quoted field ends.
+    """
+    raw = spark.read.schema(WEEKLY_FILE_SCHEMA).options(header="false", multiLine="true", **PLAIN_CSV).csv(path)
+    return raw.select(F.col("_metadata.file_path").alias("source_file"), *READING_FIELDS)
+
+
+def lost_lines(spark: SparkSession, path: str, rows: DataFrame) -> int:
+    """Text lines of the weekly files that ``rows`` lacks: all lines, less the rows and the line breaks inside their fields."""
+    breaks = sum((F.coalesce(F.length(F.regexp_replace(c, r"[^\n]", "")), F.lit(0)) for c in READING_FIELDS), F.lit(1))
+    lines = spark.read.text(path, lineSep="\n").count()
+    return lines - (rows.agg(F.sum(breaks)).first()[0] or 0)
+
+
 def load_readings(readings: DataFrame) -> DataFrame:
     """Strip surrounding white space from every reading field, keeping every line.
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stilecount.plans import output
 from stilecount.plans.catalog import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -11,6 +12,12 @@ LAZY = sorted(set(JOBS) - {"zone_flow_clusters", "readings_row_reconcile", "read
                            "readings_to_zone_daily", "relation_end_to_end"})
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Jobs return what they would write, so that its whole plan shows."""
+    monkeypatch.setattr(output, "write_and_read", lambda spark, df, path, order_by=(): df)
+
+
 def plan_text(df, capsys) -> str:
     df.explain(mode="formatted")
     return capsys.readouterr().out
