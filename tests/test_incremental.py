@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stilecount.operators import cleaning, counters, zones
 from stilecount.sources.readings import READING_FIELDS
 from stilecount.streaming.readings_state import ReadingsState
-from stilecount.streaming.tests_state import TestsState
+from stilecount.streaming import tests_state
 
 
 def line(file, dev, day, time, entries, exits, desc="REGULAR"):
@@ -96,11 +96,28 @@ def test_an_emptied_month_holds_no_rows(spark, scratch_dir):
     assert sorted(map(tuple, state.device_daily().collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
 
 
+def test_a_flow_ends_with_its_last_reading_however_old(spark, scratch_dir):
+    """A later file removes the reading that closed a flow begun long before."""
+    schema = "source_file string, " + ", ".join(f"{f} string" for f in READING_FIELDS)
+    rows = [line("a.txt", "0", d, "00:00:00", 100 * d, d, "RECOVR AUD") for d in (1, 3, 100)]
+    rows += [line("a.txt", "1", d, "00:00:00", 100 * d, d) for d in (1, 3, 100)]
+    first = spark.createDataFrame(rows, schema)
+    later = spark.createDataFrame([line("b.txt", "0", 100, "00:00:00", 7, 7, "RECOVR AUD")], schema)
+    none = spark.createDataFrame([], "unit string, scp string, station string, linename string")
+    state = ReadingsState(spark, f"{scratch_dir}/state", none, buckets=1)
+    state.bootstrap(first)
+    assert state.device_daily().count() == 2
+    state.merge(later, "0")
+    flows = counters.daily_flow(cleaning.clean_readings(first.unionByName(later), keep_text_date=True), none)
+    assert sorted(map(tuple, state.device_daily().collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
+    assert state.device_daily().count() == 1
+
+
 def test_a_version_in_two_files_is_complete(spark, scratch_dir):
     schema = "snapshot_ts string, modzcta string, positive long, total long, perc_pos string, file_name string"
     stamp = "2020-04-02T21:00:00-04:00"
     rows = [(stamp, "10001", 5, 10, "50.00", "a"), (stamp, "10002", 1, 10, "10.00", "b")]
-    state = TestsState(spark, f"{scratch_dir}/tests")
+    state = tests_state.TestsState(spark, f"{scratch_dir}/tests")
     for part in (rows[:1], rows[1:], rows):
         state.load(spark.createDataFrame(part, schema))
     assert sorted(r["zone"] for r in state.clean_tests().collect()) == ["10001", "10002"]
