@@ -8,6 +8,8 @@ partial aggregation. Each report scans its input once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,25 +22,16 @@ DOMAIN_FIELDS = ("read_date", "read_time", "audit_desc", "division", "station")
 def counter_extremes(readings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` smallest and largest entries and exits values, repeats kept.
 
-    Ascending ranks put NULLs first, descending ranks put them last. Both
-    sides of both counters come from one scan: each value is unpivoted into
-    four (counter, side) groups with a single sort key.
+    Ascending ranks put NULLs first, descending ranks put them last. Each list is a
+    sort with a limit over one column, so every task passes on ``k`` values only.
     """
-    values = readings.select(to_long("entries").alias("entries"), to_long("exits").alias("exits"))
-    cells = []
+    lists = []
     for counter in ("entries", "exits"):
-        v = F.col(counter)
-        cells.append(F.struct(F.lit(counter).alias("counter"), F.lit("min").alias("side"), v.alias("value"),
-                              F.when(v.isNull(), 0).otherwise(1).alias("_nulls"), v.alias("_key")))
-        cells.append(F.struct(F.lit(counter).alias("counter"), F.lit("max").alias("side"), v.alias("value"),
-                              F.when(v.isNull(), 1).otherwise(0).alias("_nulls"), (-v).alias("_key")))
-    long = values.select(F.inline(F.array(*cells)))
-    w = Window.partitionBy("counter", "side").orderBy("_nulls", "_key")
-    return (
-        long.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("counter", "side", F.col("rank").cast("int").alias("rank"), "value")
-    )
+        for side, order in (("min", F.col("value").asc_nulls_first()), ("max", F.col("value").desc_nulls_last())):
+            ends = readings.select(to_long(counter).alias("value")).orderBy(order).limit(k)
+            rank = F.row_number().over(Window.orderBy(order)).cast("int").alias("rank")
+            lists.append(ends.select(F.lit(counter).alias("counter"), F.lit(side).alias("side"), rank, "value"))
+    return reduce(DataFrame.unionByName, lists)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -71,7 +64,7 @@ def late_readings(readings: DataFrame) -> DataFrame:
 
 def stale_reversed(reversed_devices: DataFrame, clean: DataFrame) -> DataFrame:
     """Listed reversed devices that match no device key of the readings exactly."""
-    devices = clean.select(*DEVICE_KEY)
+    devices = clean.select(*DEVICE_KEY).distinct()
     return reversed_devices.select(*DEVICE_KEY).join(devices, DEVICE_KEY, "left_anti")
 
 

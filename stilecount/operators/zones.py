@@ -142,5 +142,5 @@ def unmapped_stations(station_daily_rows: DataFrame, station_zones: DataFrame, c
 def lookup_coverage(station_zones: DataFrame, clean_tests_rows: DataFrame, matched: bool = True) -> DataFrame:
     """Distinct (zone, station) lookup entries whose zone has (or, unmatched, lacks) test data."""
     entries = station_zones.select(F.col("zipcode").alias("zone"), "station").distinct()
-    tested = clean_tests_rows.select("zone").where(F.col("zone").isNotNull())
+    tested = clean_tests_rows.select("zone").where(F.col("zone").isNotNull()).distinct()
     return entries.join(tested, "zone", "left_semi" if matched else "left_anti")

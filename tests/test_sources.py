@@ -73,9 +73,9 @@ def test_version_files_stack(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "versions")
     os.makedirs(folder)
     with open(os.path.join(folder, "v1.csv"), "w") as f:
-        f.write("date,MODZCTA,Positive,Total\n,10001,10,40\n,NA,5,6\n")
+        f.write("MODZCTA,Positive,Total\n10001,10,40\nNA,5,6\n")
     with open(os.path.join(folder, "v2.csv"), "w") as f:
-        f.write("date,MODZCTA,Positive,Total,zcta_cum.perc_pos\n,10001,20,60,33.33\n")
+        f.write("MODZCTA,Positive,Total,zcta_cum.perc_pos\n10001,20,60,33.33\n")
     manifest = spark.createDataFrame(
         [("v1.csv", "2020-04-01T21:00:00-04:00"), ("v2.csv", "2020-04-25T17:00:00-04:00")],
         "file_name string, snapshot_ts string")
