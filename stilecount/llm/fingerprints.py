@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 CODES = 64
 # Characters that are symbols by themselves: Thai, Lao, Tibetan, Burmese, Khmer, and everything from the CJK radicals on.
 _SINGLE = r"\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{10FFFF}"
+# All other characters but white space; the commonest come first, because a match tries the ranges in order.
+_JOINED = r"\x{21}-\x{0DFF}\x{10A0}-\x{177F}\x{1800}-\x{2E7F}\x{00}-\x{08}\x{0E}-\x{1F}"
 # Longer words are cut, so that one without an end gives more than one symbol.
-SYMBOLS = rf"[{_SINGLE}]|[^\x20\x09-\x0D{_SINGLE}]{{1,16}}"
+SYMBOLS = rf"[{_JOINED}]{{1,16}}|[{_SINGLE}]"
 
 
 def with_codes(df: DataFrame, text: str, out: str) -> DataFrame:
