@@ -20,7 +20,9 @@ reading is the device's very first). So the repair runs in two passes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stilecount.operators.cleaning import DEVICE_KEY
@@ -199,3 +201,64 @@ def repair_summary(detail: DataFrame) -> DataFrame:
         F.count(F.when(next_day & ~F.col("exits_ok"), 1)).alias("carried_exits"),
         F.max("reversed").alias("reversed"),
     )
+
+
+def counting_direction(clean: DataFrame, reversed_devices: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Devices that are listed as reversed or that count backwards, with their steps up and down.
+
+    A step is the change of a register from one dated reading to the next; 0, NULL and
+    changes above ``limit`` either way are no steps. ``backwards`` is whether more steps
+    go down than up, NULL for as many.
+
+    Steps inside a day are counted per device and day. Only each day's first and last
+    reading go on to the device's own window, which the calendar bounds.
+    """
+    counters = ("entries", "exits")
+
+    def steps(change: Callable[[str], Column], low: int, high: int) -> Column:
+        return sum(F.when(change(c).between(low, high), 1).otherwise(0) for c in counters)
+
+    reading = F.struct("time", *counters)
+    in_day = Window.partitionBy(*DEVICE_KEY, "date").orderBy(*_reading_order()[1:])
+    inside = clean.where("date is not null").select(
+        *DEVICE_KEY, "date", reading.alias("reading"), *((F.col(c) - F.lag(c).over(in_day)).alias(c) for c in counters))
+    days = inside.groupBy(*DEVICE_KEY, "date").agg(
+        F.sum(steps(F.col, 1, limit)).alias("ups"), F.sum(steps(F.col, -limit, -1)).alias("downs"),
+        F.min("reading").alias("first"), F.max("reading").alias("last"),
+    )
+    before = F.lag("last").over(Window.partitionBy(*DEVICE_KEY).orderBy("date"))
+    overnight = days.withColumn("before", before).select(
+        *DEVICE_KEY, "ups", "downs", *((F.col(f"first.{c}") - F.col(f"before.{c}")).alias(c) for c in counters))
+    devices = overnight.groupBy(*DEVICE_KEY).agg(
+        F.sum(F.col("ups") + steps(F.col, 1, limit)).alias("ups"), F.sum(F.col("downs") + steps(F.col, -limit, -1)).alias("downs"))
+
+    listed = reversed_devices.select(*DEVICE_KEY, F.lit(True).alias("listed"))
+    ups, downs = (F.coalesce(c, F.lit(0)) for c in ("ups", "downs"))
+    judged = devices.join(listed, DEVICE_KEY, "full_outer").select(
+        *DEVICE_KEY, F.coalesce("listed", F.lit(False)).alias("listed"), F.when(ups != downs, downs > ups).alias("backwards"),
+        ups.alias("ups"), downs.alias("downs"),
+    )
+    return judged.where("listed or backwards")
+
+
+def carry_backtest(detail: DataFrame) -> DataFrame:
+    """Per counter and weekday (1 is Monday), how far yesterday's and last week's value miss a day's measured flow.
+
+    ``detail`` holds the repaired flows with their facts. Only values that the repair used
+    as measured take part, where those of the day and of the week before were measured too.
+    """
+    device = Window.partitionBy(*DEVICE_KEY).orderBy(F.unix_date("date"))
+    columns, sums = {}, []
+    for c in ("entries", "exits"):
+        value = F.when(F.col(f"{c}_ok"), F.col(c))
+        columns |= {f"{c}_{days}": F.sum(value).over(device.rangeBetween(-days, -days)) for days in (0, 1, 7)}
+        now, day, week = (F.col(f"{c}_{days}") for days in (0, 1, 7))
+        tested = now.isNotNull() & day.isNotNull() & week.isNotNull()
+        measures = {"actual": now, "day_before": day, "week_before": week, "day_miss": F.abs(now - day), "week_miss": F.abs(now - week)}
+        sums.append(F.struct(
+            F.lit(c).alias("counter"), F.count(F.when(tested, 1)).alias("n"),
+            *(F.sum(F.when(tested, value)).alias(name) for name, value in measures.items()),
+        ))
+    weekdays = detail.withColumns(columns).groupBy((F.weekday("date") + 1).alias("weekday")).agg(F.array(*sums).alias("counters"))
+    rows = weekdays.select("weekday", F.inline("counters")).where("n > 0")
+    return rows.select("counter", "weekday", "n", "actual", "day_before", "week_before", "day_miss", "week_miss")

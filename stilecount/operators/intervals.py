@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,3 +73,19 @@ def silences(first_readings: DataFrame, reversed_devices: DataFrame) -> DataFram
         *DEVICE_KEY, F.col("date").alias("last_date"), "next_date", (F.datediff("next_date", "date") - 1).alias("silent_days"),
         F.col("flow_date").isNotNull().alias("carried"), "carried_entries", "carried_exits", "moved_entries", "moved_exits",
     )
+
+
+def commute_balance(bands: DataFrame, decrease: DataFrame, months: Sequence[str] = ("2019-03", "2019-04")) -> DataFrame:
+    """Per station, entries and exits of the morning (04:00 to 12:00) and evening (16:00 to 24:00), and its fall in traffic.
+
+    ``home_share`` is the part of these trips that leave in the morning or return in the
+    evening: near 1 for a place of homes, near 0 for one of work. ``bands`` comes from
+    ``hour_band_flow``; ``decrease`` has each station's ``rate``.
+    """
+    parts = {"morning": (1, 2), "evening": (4, 5)}
+    busy = bands.where(F.col("year_month").isin(*months) & F.col("band").isin(*parts["morning"], *parts["evening"]))
+    sums = {f"{part}_{c}": F.sum(F.when(F.col("band").isin(*hours), F.col(c)).otherwise(0)) for part, hours in parts.items() for c in ("entries", "exits")}
+    stations = busy.groupBy("station").agg(*(total.alias(name) for name, total in sums.items()))
+    share = F.try_divide(F.col("morning_entries") + F.col("evening_exits"), sum(F.col(c) for c in sums))
+    rates = decrease.select(F.col("station").alias("fallen"), "rate")
+    return stations.join(rates, F.col("station").eqNullSafe(F.col("fallen")), "left").select("station", *sums, share.alias("home_share"), "rate")

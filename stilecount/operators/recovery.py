@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stilecount.operators.cleaning import DEVICE_KEY
+from stilecount.operators.zones import city_lookup
+
 # Days back to the same weekday of the year before.
 YEAR = 364
 # The first Monday after traffic fell.
@@ -70,3 +73,51 @@ def case_lag(zone_daily: DataFrame, new_cases: DataFrame, lags: int = 22) -> Dat
     found = pairs.groupBy("lag").agg(F.count(F.lit(1)).alias("found"), F.when(varied, F.corr("share", "rate")).alias("corr"))
     all_lags = zone_daily.sparkSession.range(lags).select(F.col("id").cast("int").alias("lag"))
     return all_lags.join(found, "lag", "left").select("lag", F.coalesce("found", F.lit(0)).cast("bigint").alias("n"), "corr")
+
+
+def fall_date(zone_daily: DataFrame, least: int = 7) -> DataFrame:
+    """Per zone, the day that best splits its traffic shares into a higher earlier and a lower later part.
+
+    Each part has at least ``least`` days; a zone with too few days for two parts has no row.
+    The best split leaves the least squared distance to the parts' means, which is the one
+    with the greatest distance between them, weighted by their sizes. Differences within
+    the rounding of doubles count as none, so that equal shares give no fall and the earliest of equal splits wins.
+    """
+    near = 1e-12
+    zone = Window.partitionBy("zone")
+    earlier = zone.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    shares = with_year_before(zone_daily).where("base_flow > 0").select("zone", "date", _share().alias("share"))
+    sums = shares.withColumns({
+        "days": F.count("share").over(zone), "total": F.sum("share").over(zone),
+        "n": F.count("share").over(earlier), "part": F.sum("share").over(earlier),
+    }).where(F.col("days") >= 2 * least)
+    rest = F.col("days") - F.col("n")
+    means = sums.withColumns({"before": F.try_divide("part", "n"), "after": (F.col("total") - F.col("part")) / rest})
+    counts = (F.col("n") >= least) & (rest >= least) & (F.col("before") - F.col("after") > near * F.col("before"))
+    gain = F.when(counts, F.col("n") * rest * F.pow(F.col("before") - F.col("after"), 2))
+    judged = means.withColumn("gain", gain).withColumn("most", F.max("gain").over(zone))
+    best = F.min(F.when(F.col("gain") >= F.col("most") * (1 - near), F.struct("date", "before", "after")))
+    return judged.groupBy("zone", "days").agg(best.alias("best")).select(
+        "zone", "days", F.col("best.date").alias("fall_date"), F.col("best.before").alias("share_before"), F.col("best.after").alias("share_after"))
+
+
+def fall_by_cause(device_daily: DataFrame, station_zones: DataFrame, city_zones: DataFrame,
+                  first: str = "2020-03-01", last: str = "2020-04-30") -> DataFrame:
+    """Per zone, the fall in traffic from the year before, split by whether a device reported on both days.
+
+    A device's day from ``first`` to ``last`` is paired with its day 364 days earlier. Both
+    get the later date, so that one aggregation on the device puts them side by side.
+    """
+    later = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    moved = F.date_add("date", YEAR)
+    earlier = moved.between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    flow = F.col("entries") + F.col("exits")
+    days = device_daily.where(later | earlier).groupBy(*DEVICE_KEY, F.when(later, F.col("date")).otherwise(moved).alias("day")).agg(
+        F.sum(F.when(~later, flow)).alias("before"), F.sum(F.when(later, flow)).alias("after"))
+    both = F.col("before").isNotNull() & F.col("after").isNotNull()
+    sums = {"paired_before": F.when(both, F.col("before")), "paired_after": F.when(both, F.col("after")),
+            "lost": F.when(~both, F.col("before")), "gained": F.when(~both, F.col("after"))}
+    zones = days.join(city_lookup(station_zones, city_zones), "station").groupBy("zone").agg(
+        *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
+    whole = 1 - F.try_divide(F.col("paired_after") + F.col("gained"), F.col("paired_before") + F.col("lost"))
+    return zones.select("zone", *sums, whole.alias("fall"), (1 - F.try_divide("paired_after", "paired_before")).alias("rider_fall"))

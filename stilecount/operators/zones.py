@@ -8,7 +8,7 @@ so the large daily tables are never shuffled to meet them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,43 @@ def geocode_requests(clean: DataFrame, suffix: str = ADDRESS_SUFFIX) -> DataFram
     return stations.select("station", F.concat(F.col("station"), F.lit(suffix)).alias("address"))
 
 
+def _last_postal(parsed: Column) -> Column:
+    """The last component of an answer's first result, if its types are exactly ``["postal_code"]``; else NULL."""
+    components = F.get(parsed, 0).getField("address_components")
+    last = F.get(components, F.size(components) - 1)
+    return F.when(last.getField("types") == F.array(F.lit("postal_code")), last.getField("long_name"))
+
+
+def _any_postal(parsed: Column) -> Column:
+    """The first named component of an answer, over all its results, that has ``postal_code`` among its types."""
+    named = F.transform(parsed, lambda result: F.filter(
+        result.getField("address_components"),
+        lambda c: F.array_contains(c.getField("types"), "postal_code") & c.getField("long_name").isNotNull(),
+    ))
+    first = F.filter(named, lambda found: F.size(found) > 0)
+    return F.get(F.get(first, 0), 0).getField("long_name")
+
+
+def refreshed_lookup(clean: DataFrame, station_zones: DataFrame, responses: DataFrame, city_zones: DataFrame) -> DataFrame:
+    """A zone for every station of the readings, with its ``source`` and the station's number of readings.
+
+    The curated lookup comes first (``lookup``), then the strict reading of the stored
+    geocoder answer (``geocoder``), then any postal code in that answer (``component``).
+    A station that none of them places has a NULL zone and the source ``none``.
+    """
+    stations = clean.where("station is not null").groupBy("station").agg(F.count(F.lit(1)).alias("readings"))
+    curated = station_zones.groupBy("station").agg(F.min_by("zipcode", "idx").alias("lookup"))
+    parsed = responses.select("address", F.from_json("response", GEOCODE_SCHEMA).alias("answer"))
+    answers = parsed.select("address", _last_postal(F.col("answer")).alias("geocoder"), _any_postal(F.col("answer")).alias("component"))
+    asked = stations.withColumn("address", F.concat("station", F.lit(ADDRESS_SUFFIX)))
+    found = asked.join(curated, "station", "left").join(answers, "address", "left")
+    sources = ("lookup", "geocoder", "component")
+    source = F.coalesce(*(F.when(F.col(c).isNotNull(), F.lit(c)) for c in sources), F.lit("none"))
+    placed = found.select("station", F.coalesce(*sources).alias("zone"), source.alias("source"), "readings")
+    listed = city_zones.select("zone", F.lit(True).alias("listed")).distinct()
+    return placed.join(listed, "zone", "left").select("station", "zone", "source", F.coalesce("listed", F.lit(False)).alias("in_city"), "readings")
+
+
 def zones_from_geocodes(responses: DataFrame) -> DataFrame:
     """Station to zone from stored geocoder answers.
 

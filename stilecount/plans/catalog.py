@@ -76,4 +76,10 @@ JOBS = {
     "zone_weekday_recovery": study_jobs.zone_weekday_recovery,
     "traffic_case_lag": study_jobs.traffic_case_lag,
     "income_band_weekly_traffic": study_jobs.income_band_weekly_traffic,
+    "find_reversed_devices": study_jobs.find_reversed_devices,
+    "carry_over_backtest": study_jobs.carry_over_backtest,
+    "station_lookup_refresh": study_jobs.station_lookup_refresh,
+    "station_commute_balance": study_jobs.station_commute_balance,
+    "zone_fall_date": study_jobs.zone_fall_date,
+    "zone_fall_by_cause": study_jobs.zone_fall_by_cause,
 }

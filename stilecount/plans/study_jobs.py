@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from stilecount.functions.columns import strip
 from stilecount.operators import cleaning, counters, gate, intervals, positivity, quality, recovery, zones
+from stilecount.operators.cleaning import DEVICE_KEY
 from stilecount.plans import inputs
+from stilecount.plans.output import kept, published
+from stilecount.sources import tables
 from stilecount.sources.readings import READING_FIELDS, lost_lines, read_weekly_text
 from stilecount.sources.sinks import PLAIN_CSV, write_and_read, write_csv, write_positions, write_table
 from stilecount.workspace import run_dir
@@ -97,3 +100,52 @@ def income_band_weekly_traffic(spark: SparkSession, data_dir: str, out_dir: str
     weeks = write_and_read(
         spark, recovery.income_weeks(inputs.zone_daily(spark, data_dir), inputs.city_income(spark, data_dir)), f"{out_dir}/zone_weeks")
     return write_and_read(spark, recovery.income_bands(weeks), f"{out_dir}/income_band_weekly_traffic", ["band", "week"])
+
+
+def find_reversed_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Devices that count backwards by their own readings, next to the hand-kept list; writes a new ``reversed_devices``."""
+    out_dir = out_dir or run_dir(spark, "find_reversed_devices")
+    found = counters.counting_direction(inputs.clean(spark, data_dir), inputs.reversed_devices(spark, data_dir))
+    found = published(spark, found, out_dir, "counting_direction")
+    write_table(found.where("backwards").select(*DEVICE_KEY), f"{out_dir}/reversed_devices")
+    return found
+
+
+@kept
+def carry_over_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values that the repair carries miss, replayed on days whose flow was measured."""
+    return counters.carry_backtest(inputs.device_daily_detail(spark, data_dir))
+
+
+def station_lookup_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A zone for every station of the readings; writes a new ``station_zones`` and the stations left to place by hand."""
+    out_dir = out_dir or run_dir(spark, "station_lookup_refresh")
+    responses = tables.read_table(spark, data_dir, tables.GEOCODE_RESPONSES)
+    found = zones.refreshed_lookup(
+        inputs.clean(spark, data_dir), inputs.station_zones(spark, data_dir), responses, inputs.city_zones(spark, data_dir))
+    found = published(spark, found, out_dir, "station_sources")
+    write_table(found.where("zone is not null").select("station", F.col("zone").alias("zipcode")), f"{out_dir}/station_zones")
+    write_table(found.where("zone is null").select("station", "readings"), f"{out_dir}/stations_without_zone")
+    return found
+
+
+@kept
+def station_commute_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a station's rush hours of spring 2019 mark a place of homes or of work, next to its fall in traffic."""
+    # An interval reaches into the day before or after its month; other days are dropped at the scan.
+    spring = inputs.clean(spark, data_dir).where("date between date'2019-02-28' and date'2019-05-01'")
+    bands = intervals.hour_band_flow(spring, inputs.reversed_devices(spark, data_dir))
+    return intervals.commute_balance(bands, inputs.station_decrease(spark, data_dir))
+
+
+@kept
+def zone_fall_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each zone's traffic broke down, with its share of the year before on either side."""
+    return recovery.fall_date(inputs.zone_daily(spark, data_dir))
+
+
+@kept
+def zone_fall_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's fall in traffic, split into fewer riders and devices that no longer reported."""
+    return recovery.fall_by_cause(
+        inputs.device_daily(spark, data_dir), inputs.station_zones(spark, data_dir), inputs.city_zones(spark, data_dir))

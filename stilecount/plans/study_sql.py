@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from stilecount.plans.reference_sql import (
-    CITY_INCOME, CLEAN, CLEAN_TESTS, COLLIDING, DEVICE_DETAIL, LOADED, PLAIN, STATION_DAILY, ZONE_DAILY,
+    CITY_INCOME, CLEAN, CLEAN_TESTS, COLLIDING, DEVICE_DETAIL, LOADED, PLAIN, STATION_DAILY, STATION_DECREASE_RATE_SQL,
+    STATION_ZONES_FROM_GEOCODES_SQL, ZONE_DAILY,
 )
 
 _DEVICE = "unit, scp, station, linename"
@@ -95,6 +96,83 @@ SELECT CAST(band AS INTEGER) AS band, CAST(date_trunc('week', date) AS DATE) AS
   CAST(sum(flow) AS BIGINT) AS flow, CAST(sum(base_flow) AS BIGINT) AS base_flow, sum(flow) / nullif(sum(base_flow), 0) AS share
 FROM pairs JOIN bands USING (zone) GROUP BY ALL"""
 
+DEVICES_BY_DIRECTION = f"""WITH {_CLEAN}, changes AS (
+  SELECT {_DEVICE}, unnest([entries - lag(entries) OVER w, exits - lag(exits) OVER w]) AS change
+  FROM clean WHERE date IS NOT NULL
+  WINDOW w AS (PARTITION BY {_DEVICE} ORDER BY date, time NULLS FIRST, entries NULLS FIRST, exits NULLS FIRST)),
+counted AS (
+  SELECT {_DEVICE}, count(*) FILTER (change BETWEEN 1 AND 40000) AS ups, count(*) FILTER (change BETWEEN -40000 AND -1) AS downs
+  FROM changes GROUP BY {_DEVICE}),
+judged AS (
+  SELECT {_DEVICE}, coalesce(listed, false) AS listed, coalesce(ups, 0) AS ups, coalesce(downs, 0) AS downs
+  FROM counted FULL JOIN (SELECT *, true AS listed FROM reversed_devices) USING ({_DEVICE}))
+SELECT {_DEVICE}, listed, CASE WHEN ups <> downs THEN downs > ups END AS backwards, ups, downs FROM judged WHERE listed OR downs > ups"""
+
+MISSES_OF_CARRIED_VALUES = f"""WITH {_CLEAN}, {DEVICE_DETAIL}, measured AS (
+  SELECT 'entries' AS counter, {_DEVICE}, date, entries AS flow FROM device_detail WHERE entries_ok
+  UNION ALL SELECT 'exits', {_DEVICE}, date, exits FROM device_detail WHERE exits_ok)
+SELECT a.counter, CAST(isodow(a.date) AS INTEGER) AS weekday, count(*) AS n, CAST(sum(a.flow) AS BIGINT) AS actual,
+  CAST(sum(d.flow) AS BIGINT) AS day_before, CAST(sum(w.flow) AS BIGINT) AS week_before,
+  CAST(sum(abs(a.flow - d.flow)) AS BIGINT) AS day_miss, CAST(sum(abs(a.flow - w.flow)) AS BIGINT) AS week_miss
+FROM measured a
+JOIN measured d ON d.counter = a.counter AND d.date = a.date - 1 AND a.unit IS NOT DISTINCT FROM d.unit AND a.scp IS NOT DISTINCT FROM d.scp
+  AND a.station IS NOT DISTINCT FROM d.station AND a.linename IS NOT DISTINCT FROM d.linename
+JOIN measured w ON w.counter = a.counter AND w.date = a.date - 7 AND a.unit IS NOT DISTINCT FROM w.unit AND a.scp IS NOT DISTINCT FROM w.scp
+  AND a.station IS NOT DISTINCT FROM w.station AND a.linename IS NOT DISTINCT FROM w.linename
+GROUP BY ALL"""
+
+ZONES_OF_ALL_STATIONS = f"""WITH {_CLEAN}, stations AS (SELECT station, count(*) AS readings FROM clean WHERE station IS NOT NULL GROUP BY station),
+curated AS (SELECT station, arg_min(zipcode, idx) AS zone FROM station_zones GROUP BY station),
+strict AS ({STATION_ZONES_FROM_GEOCODES_SQL}),
+results AS (
+  SELECT address, i, unnest(CAST(json_extract(response, '$[*].address_components') AS JSON[])[i:i]) AS components
+  FROM geocode_responses, range(1, 20) r(i) WHERE json_valid(response)),
+named AS (
+  SELECT address, i, j, json_extract_string(components, '$[' || j || '].long_name') AS name
+  FROM results, range(20) r(j) WHERE json_contains(json_extract(components, '$[' || j || '].types'), '"postal_code"')),
+loose AS (SELECT address, arg_min(name, i * 100 + j) AS zone FROM named WHERE name IS NOT NULL GROUP BY address)
+SELECT s.station, coalesce(c.zone, g.zipcode, l.zone) AS zone,
+  CASE WHEN c.zone IS NOT NULL THEN 'lookup' WHEN g.zipcode IS NOT NULL THEN 'geocoder' WHEN l.zone IS NOT NULL THEN 'component' ELSE 'none' END AS source,
+  coalesce(coalesce(c.zone, g.zipcode, l.zone) IN (SELECT zone FROM city_zones), false) AS in_city, readings
+FROM stations s LEFT JOIN curated c ON s.station = c.station LEFT JOIN strict g ON s.station = g.station
+LEFT JOIN loose l ON l.address = s.station || ' Station, Harbor City, HC'"""
+
+RUSH_HOURS_BY_STATION = f"""WITH bands AS ({FLOW_BY_HOUR_BAND}), rates AS ({STATION_DECREASE_RATE_SQL}), halves AS (
+  SELECT station, CAST(coalesce(sum(entries) FILTER (band <= 2), 0) AS BIGINT) AS morning_entries,
+    CAST(coalesce(sum(exits) FILTER (band <= 2), 0) AS BIGINT) AS morning_exits,
+    CAST(coalesce(sum(entries) FILTER (band >= 4), 0) AS BIGINT) AS evening_entries,
+    CAST(coalesce(sum(exits) FILTER (band >= 4), 0) AS BIGINT) AS evening_exits
+  FROM bands WHERE year_month IN ('2019-03', '2019-04') AND band IN (1, 2, 4, 5) GROUP BY station)
+SELECT h.*, (morning_entries + evening_exits) / nullif(morning_entries + morning_exits + evening_entries + evening_exits, 0) AS home_share, rate
+FROM halves h LEFT JOIN rates r ON h.station IS NOT DISTINCT FROM r.station"""
+
+BEST_SPLIT_BY_ZONE = f"""WITH {_YEAR_BEFORE}, shares AS (
+  SELECT zone, date, flow / base_flow AS share, row_number() OVER (PARTITION BY zone ORDER BY date) AS i, count(*) OVER (PARTITION BY zone) AS days
+  FROM pairs WHERE base_flow > 0),
+splits AS (
+  SELECT s.zone, s.date, avg(o.share) FILTER (o.i < s.i) AS before, avg(o.share) FILTER (o.i >= s.i) AS after,
+    var_pop(o.share) FILTER (o.i < s.i) * (s.i - 1) + var_pop(o.share) FILTER (o.i >= s.i) * (s.days - s.i + 1) AS cost
+  FROM shares s JOIN shares o ON s.zone = o.zone WHERE s.i > 7 AND s.days - s.i >= 6 GROUP BY s.zone, s.date, s.i, s.days),
+best AS (SELECT * FROM splits WHERE after < before - 1e-12 QUALIFY row_number() OVER (PARTITION BY zone ORDER BY round(cost, 12), date) = 1)
+SELECT z.zone, z.days, b.date AS fall_date, before AS share_before, after AS share_after
+FROM (SELECT DISTINCT zone, days FROM shares WHERE days >= 14) z LEFT JOIN best b ON z.zone = b.zone"""
+
+FALLS_BY_CAUSE = f"""WITH {_CLEAN}, {DEVICE_DETAIL}, placed AS (
+  SELECT z.zipcode AS zone, d.*, d.entries + d.exits AS flow FROM device_daily d JOIN station_zones z ON d.station = z.station
+  WHERE z.zipcode IN (SELECT zone FROM city_zones)),
+met AS (
+  SELECT coalesce(a.zone, b.zone) AS zone, a.flow AS before, b.flow AS after
+  FROM (SELECT *, date + 364 AS day FROM placed WHERE date BETWEEN DATE '2019-03-03' AND DATE '2019-05-02') a
+  FULL JOIN (SELECT *, date AS day FROM placed WHERE date BETWEEN DATE '2020-03-01' AND DATE '2020-04-30') b
+  ON a.day = b.day AND a.zone = b.zone AND a.station = b.station AND a.unit IS NOT DISTINCT FROM b.unit
+    AND a.scp IS NOT DISTINCT FROM b.scp AND a.linename IS NOT DISTINCT FROM b.linename),
+sums AS (
+  SELECT zone, CAST(coalesce(sum(before) FILTER (after IS NOT NULL), 0) AS BIGINT) AS paired_before,
+    CAST(coalesce(sum(after) FILTER (before IS NOT NULL), 0) AS BIGINT) AS paired_after,
+    CAST(coalesce(sum(before) FILTER (after IS NULL), 0) AS BIGINT) AS lost, CAST(coalesce(sum(after) FILTER (before IS NULL), 0) AS BIGINT) AS gained
+  FROM met GROUP BY zone)
+SELECT *, 1 - (paired_after + gained) / nullif(paired_before + lost, 0) AS fall, 1 - paired_after / nullif(paired_before, 0) AS rider_fall FROM sums"""
+
 
 def study_sql() -> dict[str, str]:
     """The reference SQL of each job by its name."""
@@ -107,4 +185,10 @@ def study_sql() -> dict[str, str]:
         "zone_weekday_recovery": RECOVERY_BY_WEEKDAY,
         "traffic_case_lag": CORRELATION_BY_LAG,
         "income_band_weekly_traffic": FLOW_BY_INCOME_BAND,
+        "find_reversed_devices": DEVICES_BY_DIRECTION,
+        "carry_over_backtest": MISSES_OF_CARRIED_VALUES,
+        "station_lookup_refresh": ZONES_OF_ALL_STATIONS,
+        "station_commute_balance": RUSH_HOURS_BY_STATION,
+        "zone_fall_date": BEST_SPLIT_BY_ZONE,
+        "zone_fall_by_cause": FALLS_BY_CAUSE,
     }
