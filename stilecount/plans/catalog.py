@@ -67,6 +67,7 @@ JOBS = {
     "approx_top_stations": approx_jobs.approx_top_stations,
     "approx_zone_flow_quantiles": approx_jobs.approx_zone_flow_quantiles,
     "zone_flow_clusters": model_jobs.zone_flow_clusters,
+    "station_flow_clusters": model_jobs.station_flow_clusters,
     "device_flow_anomalies": model_jobs.device_flow_anomalies,
     "published_rate_list": study_jobs.published_rate_list,
     "readings_quality_gate": study_jobs.readings_quality_gate,

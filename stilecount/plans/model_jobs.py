@@ -1,15 +1,19 @@
-"""Models over the repaired flows: weekly-profile clusters of zones and device-day anomaly scores."""
+"""Models over the repaired flows: weekly-profile clusters of zones and stations, and device-day anomaly scores."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stilecount.functions.columns import year_month
+from stilecount.operators import zones
 from stilecount.operators.cleaning import DEVICE_KEY
+from stilecount.operators.trends import BASE_YEAR, CURRENT_YEAR, SPRING_MONTHS
 from stilecount.plans import inputs
-from stilecount.plans.output import kept
+from stilecount.plans.output import kept, published
+from stilecount.workspace import run_dir
 
 # Traffic before the fall: the year up to the end of February 2020.
 BEFORE = ("2019-03-01", "2020-02-29")
@@ -64,6 +68,69 @@ def zone_flow_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_profiles(weekly_profiles(inputs.zone_daily(spark, data_dir)))
 
 
+def spring_profiles(daily_rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: the weekday shares of March and April 2019 (``before``) and 2020 (``after``), and the fall in mean daily flow.
+
+    A weekday's share is its mean flow over the days present, out of the sum of the seven
+    means. All shares of a year are NULL if a weekday has no day in it.
+    """
+    flow = (F.col("entries") + F.col("exits")).cast("double")
+    cells = []
+    for name, year in (("before", BASE_YEAR), ("after", CURRENT_YEAR)):
+        spring = year_month("date").isin(*(m for m in SPRING_MONTHS if m.startswith(year)))
+        cells += [F.avg(F.when(spring & (F.weekday("date") == d), flow)).alias(f"{name}{d}") for d in range(7)]
+        cells.append(F.avg(F.when(spring, flow)).alias(f"{name}_mean"))
+    shares = {
+        name: F.array(*(F.try_divide(F.col(f"{name}{d}"), sum(F.col(f"{name}{i}") for i in range(7))) for d in range(7)))
+        for name in ("before", "after")
+    }
+    fall = F.try_divide(F.col("before_mean") - F.col("after_mean"), "before_mean")
+    return daily_rows.groupBy(key).agg(*cells).select(key, *(value.alias(name) for name, value in shares.items()), fall.alias("fall"))
+
+
+def least_cost_clusters(rows: DataFrame, values: str, k: int = 4, tries: int = 8) -> DataFrame:
+    """Add ``cluster``: the group of each row's array ``values``, NULL where one of them is.
+
+    k-means only finds a local optimum, so it starts ``tries`` times from other centres and
+    the grouping with the least squared distance stays. There are fewer than ``k`` groups only if fewer arrays differ.
+    """
+    complete = F.coalesce(~F.exists(values, lambda x: x.isNull()), F.lit(False))
+    ready = rows.withColumn("_features", F.when(complete, array_to_vector(F.transform(values, lambda x: F.coalesce(x, F.lit(0.0))))))
+    known = ready.where(complete).select("_features")
+    k = min(k, known.distinct().limit(k).count())
+    if k < 2:
+        return rows.withColumn("cluster", F.when(complete, F.lit(0)))
+    known = known.persist()
+    fits = [KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster").fit(known) for seed in range(tries)]
+    known.unpersist()
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    grouped = best.transform(ready.where(complete)).withColumn("cluster", F.col("_cluster").cast("int"))
+    return grouped.select(*rows.columns, "cluster").unionByName(rows.where(~complete).withColumn("cluster", F.lit(None).cast("int")))
+
+
+def station_flow_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group stations by their weekly traffic before and after the fall, and measure where their week changed unlike their zone's.
+
+    ``shift`` sums, over the weekdays, how far the change of the station's share lies from that of its zone.
+    """
+    out_dir = out_dir or run_dir(spark, "station_flow_clusters")
+    lookup, city = inputs.station_zones(spark, data_dir), inputs.city_zones(spark, data_dir)
+    station_daily = published(spark, inputs.station_daily(spark, data_dir), out_dir, "station_daily")
+    zone = spring_profiles(zones.zone_daily(station_daily, lookup, city), "zone").select(
+        "zone", F.col("before").alias("zone_before"), F.col("after").alias("zone_after"))
+    placed = spring_profiles(station_daily, "station").join(zones.city_lookup(lookup, city), "station", "left").join(zone, "zone", "left")
+
+    def change(day: int, side: str = "") -> Column:
+        return F.get(f"{side}after", day) - F.get(f"{side}before", day)
+
+    shift = sum(F.abs(change(d) - change(d, "zone_")) for d in range(7))
+    profiles = placed.select("station", "zone", F.round("fall", 6).alias("fall"), F.round(shift, 6).alias("shift"),
+                             F.concat("before", "after", F.array("fall")).alias("profile"))
+    profiles = published(spark, profiles, out_dir, "station_profiles")
+    clusters = least_cost_clusters(profiles, "profile").select("station", "zone", "fall", "shift", "cluster")
+    return published(spark, clusters, out_dir, "station_flow_clusters")
+
+
 def flow_anomalies(device_daily_rows: DataFrame, history: int = 8, min_history: int = 4, threshold: float = 4.0) -> DataFrame:
     """Score each device-day's flow against the same device's previous same-weekday flows.
 

@@ -173,6 +173,28 @@ sums AS (
   FROM met GROUP BY zone)
 SELECT *, 1 - (paired_after + gained) / nullif(paired_before + lost, 0) AS fall, 1 - paired_after / nullif(paired_before, 0) AS rider_fall FROM sums"""
 
+def _spring(source: str, key: str) -> str:
+    return f"""(
+  WITH flows AS (SELECT {key}, date, CAST(entries + exits AS DOUBLE) AS flow, year(date) AS y FROM {source} WHERE month(date) IN (3, 4)),
+  days AS (SELECT {key}, y, isodow(date) AS d, avg(flow) AS mean FROM flows GROUP BY ALL),
+  weeks AS (
+    SELECT {key}, y, d, mean / nullif(sum(mean) OVER (PARTITION BY {key}, y), 0) AS share, count(*) OVER (PARTITION BY {key}, y) AS found FROM days),
+  moved AS (
+    SELECT a.{key}, a.d, b.share - a.share AS change FROM weeks a JOIN weeks b
+    ON a.{key} IS NOT DISTINCT FROM b.{key} AND a.d = b.d AND a.y = 2019 AND b.y = 2020 AND a.found = 7 AND b.found = 7),
+  falls AS (SELECT {key}, avg(flow) FILTER (y = 2019) AS before, avg(flow) FILTER (y = 2020) AS after FROM flows GROUP BY {key})
+  SELECT f.{key}, (before - after) / nullif(before, 0) AS fall, d, change FROM falls f LEFT JOIN moved m ON f.{key} IS NOT DISTINCT FROM m.{key})"""
+
+
+# Without the clusters, whose labels are arbitrary.
+SHIFTS_BY_STATION = f"""WITH {_ZONES}, own AS {_spring("station_daily", "station")}, zonal AS {_spring("zone_daily", "zone")},
+placed AS (SELECT station, zipcode AS zone FROM station_zones WHERE zipcode IN (SELECT zone FROM city_zones)),
+shifts AS (
+  SELECT station, any_value(fall) AS fall, CASE WHEN count(z.change) = 7 THEN sum(abs(o.change - z.change)) END AS shift
+  FROM own o LEFT JOIN placed p USING (station) LEFT JOIN (SELECT zone, d, change FROM zonal) z ON z.zone = p.zone AND z.d = o.d GROUP BY station)
+SELECT s.station, p.zone, round(fall, 6) AS fall, round(shift, 6) AS shift
+FROM (SELECT DISTINCT station FROM station_daily) s LEFT JOIN placed p ON s.station = p.station LEFT JOIN shifts h ON s.station IS NOT DISTINCT FROM h.station"""
+
 
 def study_sql() -> dict[str, str]:
     """The reference SQL of each job by its name."""
