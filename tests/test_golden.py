@@ -65,6 +65,23 @@ def test_collisions(spark):
     assert cleaning.collision_rows(df).count() == 10
 
 
+def test_marked_collisions_keep_every_copy(spark):
+    # Made-up readings: one line 2500 times, an audit of its key, a lone reading and two without a time.
+    def rows(time, desc, entries, times):
+        one = spark.range(times).select(*(F.lit(v).cast("string").alias(c) for c, v in zip(
+            cleaning.READING_COLUMNS, ("R1", "00", "ALPHA", "1", "01/02/2019", time, desc, entries, "5"), strict=True)))
+        return one
+
+    df = rows("00:00:00", "REGULAR", "1", 2500).union(rows("00:00:00", "RECOVR AUD", "2", 1))
+    df = df.union(rows("04:00:00", "REGULAR", "3", 1)).union(rows(None, "REGULAR", "4", 2))
+    marked = cleaning.mark_collisions(df)
+    assert sorted(r.copies for r in marked.collect()) == [1, 1, 2, 2500]
+    found = cleaning.marked_collision_rows(marked).groupBy(*cleaning.READING_COLUMNS).count()
+    expected = cleaning.collision_rows(df).groupBy(*cleaning.READING_COLUMNS).count()
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert found.agg(F.sum("count")).first()[0] == 2501
+
+
 FLOW_ROWS = """A,2018-12-29,03:00:00,1000,500
 A,2018-12-29,07:00:00,1010,505
 A,2018-12-30,03:00:00,1100,550

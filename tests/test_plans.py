@@ -38,11 +38,13 @@ def test_reading_scan_is_pruned(spark, small_dir, capsys):
 
 def test_repair_is_skew_safe(spark, small_dir, capsys):
     text = plan_text(JOBS["device_daily_flow"](spark, small_dir), capsys)
-    # Exact copies collapse in every task before the first exchange.
+    # Exact copies are counted, after the one exchange of the readings: before it, nearly all differ.
     assert "partial_count" in text
     # Cleaning hashes by position and reading day, not by a coarser key.
     exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", text)
     keys = [[part.split("#")[0] for part in e.split(", ")[:-1]] for e in exchanges]
     assert ["unit", "scp", "station", "read_date"] in keys
+    # No other exchange carries whole readings, and so no task collects those of an input split.
+    assert not any("audit_desc" in k for k in keys)
     # Only the first two readings per device-day reach the device exchange.
     assert "WindowGroupLimit" in text
