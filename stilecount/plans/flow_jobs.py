@@ -37,11 +37,16 @@ def readings_row_reconcile(spark: SparkSession, data_dir: str, out_dir: str | No
     return quality.row_reconcile(inputs.raw_readings(spark, data_dir), written)
 
 
+def _clean_and_collisions(spark: SparkSession, loaded: DataFrame, out_dir: str) -> DataFrame:
+    """Write the colliding rows and the clean readings, both from readings that are marked once; return the clean ones."""
+    marked = write_and_read(spark, cleaning.mark_collisions(cleaning.drop_header_rows(loaded)), f"{out_dir}/marked_readings")
+    write_table(cleaning.marked_collision_rows(marked), f"{out_dir}/collisions")
+    return write_and_read(spark, cleaning.type_readings(cleaning.without_collisions(marked)), f"{out_dir}/clean_readings")
+
+
 def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed clean readings; the colliding rows are written beside them."""
-    out_dir = out_dir or run_dir(spark, "clean_readings")
-    write_table(cleaning.collision_rows(cleaning.drop_header_rows(inputs.loaded(spark, data_dir))), f"{out_dir}/collisions")
-    return published(spark, inputs.clean(spark, data_dir), out_dir, "clean_readings")
+    return _clean_and_collisions(spark, inputs.loaded(spark, data_dir), out_dir or run_dir(spark, "clean_readings"))
 
 
 def sort_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,9 +115,7 @@ def readings_to_zone_daily(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or run_dir(spark, "readings_to_zone_daily")
     loaded = load_readings(spark, data_dir, out_dir)
-    plain = cleaning.drop_header_rows(loaded)
-    write_table(cleaning.collision_rows(plain), f"{out_dir}/collisions")
-    clean = write_and_read(spark, cleaning.type_readings(cleaning.resolve_collisions(plain)), f"{out_dir}/clean_readings")
+    clean = _clean_and_collisions(spark, loaded, out_dir)
     # The written table is read back without the hashing of the cleaning step, so the repair
     # pass groups it by (device, date) itself.
     device = write_and_read(
