@@ -62,10 +62,14 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     )
 
 
-@kept
-def zone_flow_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group zones by the shape of their weekly traffic before and after the fall."""
-    return cluster_profiles(weekly_profiles(inputs.zone_daily(spark, data_dir)))
+def zone_flow_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group zones by the shape of their weekly traffic before and after the fall.
+
+    The profiles are written first: k-means reads its input many times.
+    """
+    out_dir = out_dir or run_dir(spark, "zone_flow_clusters")
+    profiles = published(spark, weekly_profiles(inputs.zone_daily(spark, data_dir)), out_dir, "zone_profiles")
+    return published(spark, cluster_profiles(profiles), out_dir, "zone_flow_clusters")
 
 
 def spring_profiles(daily_rows: DataFrame, key: str) -> DataFrame:

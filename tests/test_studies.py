@@ -6,7 +6,7 @@ import os
 import pytest
 
 from stilecount.operators import intervals, positivity, recovery
-from stilecount.plans import study_jobs
+from stilecount.plans import model_jobs, study_jobs
 from stilecount.plans.reference_sql import ZONE_DAILY_FLOW_SQL
 from stilecount.plans.study_sql import study_sql
 from stilecount.sources.sinks import PLAIN_CSV, write_positions
@@ -96,3 +96,9 @@ def test_days_a_year_apart_and_bands_of_unequal_size(spark):
     assert [(r["band"], r["zones"], r["flow"]) for r in bands] == [(1, 2, 30), (2, 2, 70), (3, 1, 50), (4, 1, 60), (5, 1, 70)]
     lags = recovery.case_lag(zone_daily, spark.createDataFrame([], "zone string, date date, rate double")).collect()
     assert len(lags) == 22 and all(r["n"] == 0 and r["corr"] is None for r in lags)
+
+
+def test_zone_clusters_read_written_profiles(spark, small_dir, scratch_dir):
+    """k-means reads its input many times, which must not repeat the repair of all readings."""
+    clusters = model_jobs.zone_flow_clusters(spark, small_dir, scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/zone_profiles").count() == clusters.count() > 0
