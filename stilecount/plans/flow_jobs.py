@@ -39,9 +39,9 @@ def readings_row_reconcile(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _clean_and_collisions(spark: SparkSession, loaded: DataFrame, out_dir: str) -> DataFrame:
     """Write the colliding rows and the clean readings, both from readings that are marked once; return the clean ones."""
-    marked = write_and_read(spark, cleaning.mark_collisions(cleaning.drop_header_rows(loaded)), f"{out_dir}/marked_readings")
+    marked = published(spark, cleaning.mark_collisions(cleaning.drop_header_rows(loaded)), out_dir, "marked_readings")
     write_table(cleaning.marked_collision_rows(marked), f"{out_dir}/collisions")
-    return write_and_read(spark, cleaning.type_readings(cleaning.without_collisions(marked)), f"{out_dir}/clean_readings")
+    return published(spark, cleaning.type_readings(cleaning.without_collisions(marked)), out_dir, "clean_readings")
 
 
 def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
