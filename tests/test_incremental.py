@@ -113,6 +113,25 @@ def test_a_flow_ends_with_its_last_reading_however_old(spark, scratch_dir):
     assert state.device_daily().count() == 1
 
 
+def test_a_device_that_returns_leaves_its_older_months_alone(spark, scratch_dir):
+    """After a silence longer than the look-back window, only months whose flows can change are written again."""
+    schema = "source_file string, " + ", ".join(f"{f} string" for f in READING_FIELDS)
+    first = spark.createDataFrame([line("a.txt", "0", d, "00:00:00", 100 * d, d) for d in (1, 2, 3, 40, 41, 42)], schema)
+    later = spark.createDataFrame([line("b.txt", "0", d, "00:00:00", 100 * d, d) for d in (130, 131)], schema)
+    none = spark.createDataFrame([], "unit string, scp string, station string, linename string")
+    state = ReadingsState(spark, f"{scratch_dir}/state", none, buckets=1)
+
+    def january():
+        return {r[0] for r in state.device_daily().where("date < '2019-02-01'").select(F.input_file_name()).collect()}
+
+    state.bootstrap(first)
+    before = january()
+    state.merge(later, "0")
+    assert before and january() == before
+    flows = counters.daily_flow(cleaning.clean_readings(first.unionByName(later), keep_text_date=True), none)
+    assert sorted(map(tuple, state.device_daily().collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
+
+
 def test_a_version_in_two_files_is_complete(spark, scratch_dir):
     schema = "snapshot_ts string, modzcta string, positive long, total long, perc_pos string, file_name string"
     stamp = "2020-04-02T21:00:00-04:00"
