@@ -11,7 +11,9 @@ moved.
 
 The first pass proposes a spanning forest of each tile, so that a large group of
 near copies gives as many pairs as it has members. Once these are settled, a
-second pass proposes every remaining pair between different components.
+second pass names the members of each tile that could still link two components.
+Their sets are brought to the tile and compared there, and only links that join
+components leave it, so no table holds a row for each pair of a large group.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ CELL_BITS = 18
 _PARTS = 256
 # A shingle expected in more sets than this has them dealt to tiles of this many.
 TILE_ROWS = 8192
+# Sets compared in one place hold about this many shingles at most, 64 MB of hashes.
+PLACE_SHINGLES = 1 << 23
 
 
 def commonness(texts: DataFrame) -> np.ndarray:
@@ -136,30 +140,88 @@ def _forest(n: np.ndarray, bits: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
-def _across(n: np.ndarray, bits: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
-    """Every possible link between different components."""
-    edges = []
-    for at in range(len(n) - 1):
-        rest = np.flatnonzero(component[at + 1 :] != component[at]) + at + 1
-        edges += [(at, x) for x in rest[_possible(n[at], bits[at], n[rest], bits[rest])]]
-    return edges
-
-
-def _propose(members: DataFrame, whole: bool) -> DataFrame:
-    """Pairs (a, b) of set ids to settle, from (tile, id, n, bits, component)."""
+def _propose(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of set ids to settle, from (tile, id, n, bits)."""
 
     def pairs(table: pa.Table) -> pa.Table:
-        ids, n, component = (table[c].to_numpy() for c in ("id", "n", "component"))
+        ids, n = (table[c].to_numpy() for c in ("id", "n"))
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(n), -1)
         order = np.lexsort([ids, n])
-        ids, n, component = ids[order], n[order], component[order]
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(n), -1)[order]
-        edges = np.array(_across(n, bits, component) if whole else _forest(n, bits), np.int64).reshape(-1, 2)
+        ids, n, bits = ids[order], n[order], bits[order]
+        edges = np.array(_forest(n, bits), np.int64).reshape(-1, 2)
         a, b = ids[edges[:, 0]], ids[edges[:, 1]]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return members.groupBy("tile").applyInArrow(pairs, "a long, b long").distinct()
 
 
+def _undecided(members: DataFrame, signature: str) -> DataFrame:
+    """(tile, id, component) of the members that by their signatures could link two components of a tile.
+
+    Tiles left with the same members are one from here on.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        component, n = (table[c].to_numpy() for c in ("component", "n"))
+        marks = [np.frombuffer(x.as_buffer(), np.uint64) for x in table[signature]]
+        width, found = np.array([len(x) for x in marks]), np.zeros(len(n), bool)
+        # Longer signatures fold onto shorter ones.
+        for size in np.unique(width):
+            here = np.flatnonzero(width >= size)
+            here = here[np.argsort(width[here], kind="stable")]
+            folded = np.array([np.bitwise_or.reduce(marks[i].reshape(-1, size)) for i in here])
+            for at in range((width[here] == size).sum()):
+                rest = np.flatnonzero(component[here[at + 1 :]] != component[here[at]]) + at + 1
+                rest = rest[_possible(n[here[at]], folded[at], n[here[rest]], folded[rest])]
+                found[here[rest]] = True
+                found[here[at]] |= len(rest) > 0
+        return table.select(["tile", "id", "component"]).filter(pa.array(found))
+
+    left = written(members.groupBy("tile").applyInArrow(run, "tile long, id long, component long"), "shingle-undecided")
+    named = left.groupBy("tile").agg(F.bit_xor(F.xxhash64("id")).alias("members"))
+    return left.join(named, "tile").select(F.col("members").alias("tile"), "id", "component").distinct()
+
+
+def _joining(component: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between the sets, as many as it takes to join all components that have one."""
+    component, edges = component.copy(), []
+    n = np.array([len(x) for x in sets])
+    start = np.cumsum([0, *n])
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    for at in range(len(sets) - 1):
+        if (component[at + 1 :] == component[at]).all():
+            continue
+        mine = np.zeros(len(names), np.int32)
+        mine[codes[start[at] : start[at + 1]]] = 1
+        common = np.add.reduceat(mine[codes[start[at + 1] :]], start[at + 1 : -1] - start[at + 1])
+        for other in np.flatnonzero(100 * common >= SIMILARITY * (n[at] + n[at + 1 :] - common)) + at + 1:
+            if component[other] != component[at]:
+                edges.append((at, other))
+                component[component == component[other]] = component[at]
+    return edges
+
+
+def _links_across(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components of each tile, from (tile, id, n, bits, component)."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["codes"]]
+        edges = np.array(_joining(table["component"].to_numpy(), codes), np.int64).reshape(-1, 2)
+        a, b = ids[edges[:, 0]], ids[edges[:, 1]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    rows = _undecided(_undecided(members, "bits").join(sets.select("id", "n", "marks"), "id"), "marks")
+    rows = written(rows.join(sets.select("id", "n"), "id"), "shingle-undecided")
+    # The sets of a tile with too many shingles are dealt to blocks, and each two blocks meet in a place of their own.
+    blocks = F.ceil(2 * F.sum("n") / PLACE_SHINGLES)
+    blocks = rows.groupBy("tile").agg(F.when(blocks > 2, blocks).otherwise(1).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("id"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    rows = rows.join(blocks, "tile").select("tile", "id", "component", own, other)
+    rows = rows.select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
+    return rows.join(sets.select("id", "codes"), "id").groupBy("tile", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
+
 def _possible_twos(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of the tiles with two members that could reach the threshold."""
 
@@ -255,18 +317,18 @@ def linked(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
         .where("size > 1").distinct()
     )
     members = written(tiles.join(classes.select("id", "n", "bits"), "id"), "shingle-tiles")
-    large = members.where("size > 2").withColumn("component", F.col("id"))
-    pairs = written(_possible_twos(members.where("size = 2")).unionByName(_propose(large, whole=False)).distinct(), "shingle-pairs")
+    large = members.where("size > 2")
+    pairs = written(_possible_twos(members.where("size = 2")).unionByName(_propose(large)).distinct(), "shingle-pairs")
     # A set without any pair here has no possible link at all.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes.select("id", "first.*"), "id")
     sets = written(_sets(rows, wanted), "shingle-sets")
     links = written(_settle(pairs, sets), "shingle-links")
     groups = written(components(links), "shingle-components")
 
-    placed = large.drop("component").join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    placed = large.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     placed = written(placed.select("tile", "id", "n", "bits", "component"), "shingle-placed")
     open_tiles = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("tile")
-    more = written(_settle(_propose(placed.join(open_tiles, "tile"), whole=True), sets), "shingle-links")
+    more = written(_links_across(placed.join(open_tiles, "tile"), sets), "shingle-links")
     if not more.isEmpty():
         groups = written(components(links.unionByName(more)), "shingle-components")
 

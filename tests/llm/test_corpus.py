@@ -117,6 +117,24 @@ def test_near_copies_meet_by_rare_shingles_beside_very_common_ones(spark, monkey
     assert table(found.select("doc_id", "n_shingles", "component_id")) == expected
 
 
+def test_near_copies_store_no_row_for_each_pair_of_a_large_group(spark, monkeypatch):
+    """Thirty pairs of near copies in a group whose other texts all just miss the threshold."""
+    stored, write = [], shingle_join.written
+
+    def counted(df, job):
+        stored.append(write(df, job))
+        return stored[-1]
+
+    monkeypatch.setattr(shingle_join, "written", counted)
+    monkeypatch.setattr(shingle_join, "PLACE_SHINGLES", 4000)
+    common = " ".join(f"c{i}" for i in range(180))
+    rows = [(i, " ".join([common, *(f"w{i // 2}x{j}" for j in range(23)), f"own{i}"])) for i in range(60)]
+    found = shingle_join.linked(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert table(found.select("doc_id", "n_shingles", "component_id")) == near_groups(rows)
+    assert len({r[2] for r in near_groups(rows)}) == 30
+    assert max(x.count() for x in stored) <= 2 * len(rows)
+
+
 def test_repeats_equal_every_window(docs, rows, nothing):
     data = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = Counter(d[i : i + 200] for _, d in data for i in range(len(d) - 199))
