@@ -4,6 +4,7 @@ The weekly lines are made up for the test.
 """
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +133,23 @@ def test_a_device_that_returns_leaves_its_older_months_alone(spark, scratch_dir)
     assert sorted(map(tuple, state.device_daily().collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
 
 
+def test_a_new_device_leaves_older_months_unread(spark, scratch_dir):
+    """A device computed in full needs the months from its first line on, not all that are stored."""
+    schema = "source_file string, " + ", ".join(f"{f} string" for f in READING_FIELDS)
+    first = spark.createDataFrame([line("a.txt", "0", d, "00:00:00", 100 * d, d) for d in (1, 2, 3)], schema)
+    later = spark.createDataFrame([line("b.txt", "1", d, "00:00:00", 100 * d, d) for d in (40, 41, 42)], schema)
+    last = spark.createDataFrame([line("c.txt", d, 70, "00:00:00", 7000, 70) for d in "12"], schema)
+    none = spark.createDataFrame([], "unit string, scp string, station string, linename string")
+    state = ReadingsState(spark, f"{scratch_dir}/state", none, buckets=1)
+    state.merge(first, "0")
+    # Corrupted on purpose for the test: reading January's clean readings fails from here on.
+    Path(f"{scratch_dir}/state/clean/month=2019-01/bucket=0/part-broken.parquet").write_text("no table")
+    state.merge(later, "1")
+    state.merge(last, "2")
+    flows = counters.daily_flow(cleaning.clean_readings(first.unionByName(later).unionByName(last), keep_text_date=True), none)
+    assert sorted(map(tuple, state.device_daily().collect()), key=str) == sorted(map(tuple, flows.collect()), key=str)
+
+
 def test_a_version_in_two_files_is_complete(spark, scratch_dir):
     schema = "snapshot_ts string, modzcta string, positive long, total long, perc_pos string, file_name string"
     stamp = "2020-04-02T21:00:00-04:00"
