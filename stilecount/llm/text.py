@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

@@ -7,10 +7,12 @@ import random
 import re
 import struct
 import time
+import tracemalloc
 from collections import Counter
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from stilecount.llm import (
     bpe, fingerprints, host_rules, jobs, mixing, page_text, piece_counts, quality_classifier, repeats, shingle_join, suffixes, toxicity,
 )
+from stilecount.llm.text import slices
 
 SCHEMA = "doc_id long, text string, source string, hash string, key int"
 WORDS = "alpha beta gamma delta river stone window paper cloud engine music garden silver forest bridge lamp".split()
@@ -351,3 +354,14 @@ def test_long_broken_markup_takes_linear_time(part):
     start = time.monotonic()
     page_text.main_text(part * (1_000_000 // len(part)), "")
     assert time.monotonic() - start < 20
+
+
+def test_memory_of_a_task_is_bounded_by_its_slices():
+    """Eight megabytes of made-up texts are searched in the memory that one slice takes."""
+    texts = pa.array([np.random.default_rng(i).integers(97, 123, 8000, np.uint8).tobytes() for i in range(1000)], pa.binary())
+    tracemalloc.start()
+    found = sum(len(repeats.runs(data, bounds)[0]) for _, data, bounds in slices(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 50_000
+    assert peak < 150e6
